@@ -86,19 +86,19 @@ def inactive_product_sales(order_lines: DataFrame, products: DataFrame) -> DataF
 
 
 def customer_order_summary(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Per customer: first and last order date, distinct orders, and revenue of their lines."""
+    """Per customer: first and last order date, distinct orders, and revenue of their lines.
+
+    Lines are summed per order first; each header row then takes its order's sum (a
+    header row pairs with all of its lines, as in the fact), and one aggregation by
+    customer yields every measure. Orders without lines keep their dates and count.
+    """
     headers = order_headers.filter(F.col("customer_id").isNotNull()).select("order_id", "customer_id", "order_date")
-    per_customer = headers.groupBy("customer_id").agg(
+    line_sums = order_lines.groupBy("order_id").agg(F.sum("line_total").alias("_rev"))
+    return headers.join(line_sums, "order_id", "left").groupBy("customer_id").agg(
         F.min("order_date").alias("first_order_date"),
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_id").alias("orders"),
-    )
-    # Revenue follows the fact: each header row pairs with each of its lines.
-    line_sums = order_lines.groupBy("order_id").agg(F.sum("line_total").alias("_rev"))
-    revenue = headers.join(line_sums, "order_id").groupBy("customer_id").agg(F.sum("_rev").alias("_rev"))
-    return per_customer.join(revenue, "customer_id", "left").select(
-        "customer_id", "first_order_date", "last_order_date", "orders",
-        F.coalesce(F.col("_rev"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.sum("_rev"), F.lit(0.0)).alias("revenue"),
     )
 
 
