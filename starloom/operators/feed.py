@@ -147,6 +147,21 @@ def null_profile(df: DataFrame, columns=("first_name", "email", "registration_da
     return counts.unpivot([], list(columns), "column", "null_count")
 
 
+def future_date_count(df: DataFrame, at=None, columns=("registration_date", "last_updated_ts")) -> DataFrame:
+    """One row, ``future_dates``: rows where any of ``columns`` is strictly after ``at`` (default now)."""
+    clock = F.current_timestamp() if at is None else F.lit(as_timestamp(at))
+    future = reduce(lambda a, b: a | b, [F.col(c) > clock for c in columns])
+    return df.agg(F.count_if(F.coalesce(future, F.lit(False))).alias("future_dates"))
+
+
+def gate_summary(cleaned: DataFrame) -> DataFrame:
+    """One row: ``rows_kept`` and ``rows_rejected`` by the quality gate."""
+    return cleaned.agg(
+        F.count_if(gate_condition()).alias("rows_kept"),
+        (F.count(F.lit(1)) - F.count_if(gate_condition())).alias("rows_rejected"),
+    )
+
+
 def _metric_flags(at: Column) -> dict[str, Column]:
     """Per-row 0/1 indicators whose sums give the row-level metrics."""
     future = (F.col("registration_date") > at) | (F.col("last_updated_ts") > at)

@@ -110,3 +110,14 @@ def test_no_python_udf_in_cleaning(cleaned):
     plan = feed.quality_gate(cleaned)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert cleaned.filter(F.col("first_name").isNull()).count() == 1
+
+
+def test_single_metric_operators_agree_with_the_report(cleaned):
+    report = {r.metric: r.value for r in feed.quality_report(cleaned, at="2025-01-01").collect()}
+    assert feed.future_date_count(cleaned, at="2025-01-01").first().future_dates == report["future_dates"]
+    summary = feed.gate_summary(cleaned).first()
+    assert (summary.rows_kept, summary.rows_rejected) == (report["rows_kept"], report["rows_rejected"])
+    assert feed.null_key_count(cleaned).first().null_keys == report["null_keys"]
+    assert feed.pattern_violations(cleaned).first().invalid_emails == report["invalid_emails"]
+    profile = {r.column: r.null_count for r in feed.null_profile(cleaned).collect()}
+    assert profile["registration_date"] == report["null_registration_date"]

@@ -150,3 +150,16 @@ def test_replay_matches_brute_force(spark, rows, null_safe):
     assert_same_rows(got, brute_force_history(rows, null_safe), "replay")
     keys = {r["customer_id"] for r in rows}
     assert sum(1 for r in got if r.is_current) == len(keys)
+
+
+def test_merge_into_catalog_table_repoints_the_view(spark, tmp_path):
+    from starloom.sources.catalog import merge_into_table
+
+    first = spark.createDataFrame([("C1", "a"), ("C2", "b")], "customer_id string, city string")
+    second = spark.createDataFrame([("C2", "c"), ("C3", "d")], "customer_id string, city string")
+    location = str(tmp_path / "wh")
+    merge_into_table(spark, first, "t_dim", "customers", scd.scd1_merge, location)
+    written = merge_into_table(spark, second, "t_dim", "customers", scd.scd1_merge, location)
+    assert written.endswith("__v000002")
+    got = sorted(tuple(r) for r in spark.table("t_dim.customers").collect())
+    assert got == [("C1", "a"), ("C2", "c"), ("C3", "d")]
