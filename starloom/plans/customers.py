@@ -57,11 +57,11 @@ def quality_by_file(spark, folder):
     return feed.quality_by_file(raw, "feed_file")
 
 
-def quarantine(spark, folder):
-    """Rejected rows with their reason, written to a quarantine table and read back."""
-    path = scratch_dir(spark, "quarantine")
-    feed.quarantine(cleaned(spark, folder)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def quarantine(spark, folder, at=REPORT_CLOCK):
+    """A full Type 1 load that keeps its rejected rows, with their reason, beside the dimension."""
+    table = VersionedTable(spark, scratch_dir(spark, "scd1"))
+    runs.full_load_scd1(bronze(spark, folder), table, at, keep_rejected=True)
+    return spark.read.parquet(runs.quarantine_root(table)).select(*feed.CLEANED_COLUMNS, "reason")
 
 
 def latest_rows(spark, folder, n=10):
@@ -104,14 +104,14 @@ def scd2_full_load(spark, folder, at=REPORT_CLOCK):
 
 def scd1_by_runs(spark, folder) -> DataFrame:
     """The Type 1 dimension after one scheduled run per bronze batch."""
-    table = VersionedTable(spark, scratch_dir(spark, "scd1"))
+    table = VersionedTable(spark, scratch_dir(spark, "scd1"), keep=2)
     runs.apply_batches(bronze(spark, folder), table, "scd1")
     return table.read()
 
 
 def scd2_by_runs(spark, folder, null_safe=False) -> DataFrame:
     """The Type 2 history after one scheduled run per bronze batch."""
-    table = VersionedTable(spark, scratch_dir(spark, "scd2"))
+    table = VersionedTable(spark, scratch_dir(spark, "scd2"), keep=2)
     runs.apply_batches(bronze(spark, folder), table, "scd2", null_safe=null_safe)
     return table.read()
 

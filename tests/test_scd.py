@@ -163,3 +163,14 @@ def test_merge_into_catalog_table_repoints_the_view(spark, tmp_path):
     assert written.endswith("__v000002")
     got = sorted(tuple(r) for r in spark.table("t_dim.customers").collect())
     assert got == [("C1", "a"), ("C2", "c"), ("C3", "d")]
+
+
+def test_versioned_table_keeps_only_its_recent_versions(spark):
+    table = VersionedTable(spark, scratch_dir(spark, "t-keep"), keep=2)
+    for i in range(4):
+        table.write(spark.createDataFrame([(i,)], "v int"))
+    assert table.versions() == [2, 3]
+    assert table.read().first().v == 3
+    other = VersionedTable(spark, table.root, keep=1)
+    other.write(spark.createDataFrame([(9,)], "v int"))
+    assert table.versions() == [2, 3, 4]  # versions written by another object stay

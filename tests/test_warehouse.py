@@ -57,3 +57,50 @@ def test_calendar_filter_reaches_the_scan(spark, data_dir):
     df = retail.sales_by_month(spark, os.path.join(data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date,2024-01-01), LessThanOrEqual(order_date," in plan
+
+
+def test_gold_rebuilds_are_idempotent(spark, data_dir):
+    from starloom.plans.warehouse import publish_snowflake, publish_star
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for publish in (publish_star, publish_snowflake):
+        first = sorted(tuple(r) for r in publish(spark, folder).collect())
+        second = sorted(tuple(r) for r in publish(spark, folder).collect())
+        assert first == second
+
+
+def test_star_and_snowflake_revenue_agree_without_orphans(spark):
+    """Both reports sum the same lines when every key has its parent (made-up rows)."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators import model, reports
+
+    headers = spark.createDataFrame(
+        [(1, "A", "2024-03-01", "Completed", 10, 5.0), (2, "B", "2025-07-04", "Shipped", 11, 7.0)],
+        "order_id bigint, customer_id string, order_date string, order_status string, payment_id bigint, "
+        "order_total double").withColumn("order_date", F.to_date("order_date"))
+    lines = spark.createDataFrame(
+        [(1, 1, 100, 1, 2.0, 0.0, 2.0), (2, 1, 101, 2, 1.5, 0.0, 3.0), (3, 2, 100, 1, 7.0, 0.5, 6.5)],
+        "order_item_id bigint, order_id bigint, product_id bigint, quantity int, unit_price double, "
+        "discount_amount double, line_total double")
+    customers = spark.createDataFrame([("A", 1), ("B", 2)], "customer_id string, city_id bigint")
+    cities = spark.createDataFrame([(1, "Lyon", 1), (2, "Oslo", 2)], "city_id bigint, city_name string, state_id bigint")
+    states = spark.createDataFrame([(1, "Rhone", 1), (2, "Oslo", 2)], "state_id bigint, state_name string, country_id bigint")
+    countries = spark.createDataFrame([(1, "France"), (2, "Norway")], "country_id bigint, country_name string")
+    products = spark.createDataFrame([(100, "p", 1, 1, 2.0, True), (101, "q", 1, 1, 1.5, False)],
+                                     "product_id bigint, product_name string, subcategory_id bigint, brand_id bigint, "
+                                     "unit_price double, is_active boolean")
+    brands = spark.createDataFrame([(1, "b", None)], "brand_id bigint, brand_name string, brand_description string")
+    subcategories = spark.createDataFrame([(1, "s", 1)], "subcategory_id bigint, subcategory_name string, category_id bigint")
+    categories = spark.createDataFrame([(1, "c", None)], "category_id bigint, category_name string, category_description string")
+    fact = model.fact_sales(headers, lines)
+    geo = model.dim_geography(cities, states, countries)
+    snow = reports.sales_by_country_fiscal_year(fact, customers, geo).agg(F.sum("total_sales_amount")).first()[0]
+    star = reports.sales_by_year_category(fact, model.dim_product_star(products, brands, subcategories, categories)) \
+        .agg(F.sum("total_sales")).first()[0]
+    assert snow == star == 11.5
+
+
+def test_per_category_top_k_limits_before_the_shuffle(spark, data_dir):
+    df = retail.top_products_by_category(spark, os.path.join(data_dir, "sf0.001"))
+    assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
