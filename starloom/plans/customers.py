@@ -29,30 +29,37 @@ REPORT_CLOCK = "2025-01-01 00:00:00"
 
 
 def bronze(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed as bronze rows: raw text columns and the drop's arrival as insert_timestamp."""
     return feed_bronze(spark, folder)
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bronze row cleaned: trimmed, title-cased names, lower-cased emails, parsed times."""
     return feed.standardize(bronze(spark, folder))
 
 
 def gated(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows that pass the quality gate."""
     return feed.quality_gate(cleaned(spark, folder))
 
 
 def rows_since(spark, folder, since="2024-07-01 00:00:00"):
+    """The bronze rows that arrived strictly after the cut-off."""
     return feed.rows_since(bronze(spark, folder), "insert_timestamp", since)
 
 
 def duplicate_keys(spark, folder):
+    """Customer ids found on more than one cleaned row, with their row counts."""
     return feed.duplicate_keys(cleaned(spark, folder))
 
 
 def quality_report(spark, folder, at=REPORT_CLOCK):
+    """The quality metrics of the whole cleaned feed, clocked at ``at``."""
     return feed.quality_report(cleaned(spark, folder), at)
 
 
 def quality_by_file(spark, folder):
+    """The quality metrics of each delivered file, clocked at its arrival."""
     raw = read_table(spark, folder, "customer_feed").withColumnRenamed("landed_at", "insert_timestamp")
     return feed.quality_by_file(raw, "feed_file")
 
@@ -65,10 +72,12 @@ def quarantine(spark, folder, at=REPORT_CLOCK):
 
 
 def latest_rows(spark, folder, n=10):
+    """The most recently ingested bronze rows with a stable tie-break."""
     return feed.latest_rows(bronze(spark, folder), n)
 
 
 def stale_updates(spark, folder):
+    """Rows older by update time than a record of the same customer that arrived earlier."""
     return feed.stale_updates(gated(spark, folder))
 
 
@@ -127,6 +136,7 @@ def _persisted(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 
 def scd1_replay(spark, folder, until=None):
+    """The Type 1 dimension after every batch, computed in one pass."""
     rows = gated(spark, folder)
     if until is not None:
         rows = feed.rows_since(rows, "insert_timestamp", None, until)
@@ -172,6 +182,7 @@ def scd2_load_stats(spark, folder, null_safe=False):
 
 
 def scd2_current(spark, folder):
+    """The active versions of the Type 2 history."""
     return scd.current_versions(scd2_replay(spark, folder))
 
 
@@ -186,31 +197,38 @@ def scd2_changed_rows(spark, folder, day="2024-07-02"):
 
 
 def scd2_expired_keys(spark, folder, since="2024-10-01 00:00:00"):
+    """Customers with a version closed at or after ``since``."""
     return scd.expired_keys(scd2_replay(spark, folder), since)
 
 
 def scd2_successor_rows(spark, folder, since="2024-10-01 00:00:00"):
+    """Current versions of customers whose earlier version closed at or after ``since``."""
     history = scd2_replay(spark, folder)
     return scd.successor_rows(history, scd.expired_keys(history, since))
 
 
 def scd2_version_counts(spark, folder):
+    """Total and current version counts of the Type 2 history."""
     return scd.version_counts(scd2_replay(spark, folder))
 
 
 def scd2_first_rows(spark, folder, n=10):
+    """The first versions by customer id and start time."""
     return scd2_replay(spark, folder).orderBy("customer_id", "effective_from").limit(n)
 
 
 def scd2_point_in_time(spark, folder, t="2024-07-01 00:00:00"):
+    """The Type 2 dimension as it stood at moment ``t``."""
     return scd.as_of(scd2_replay(spark, folder), t)
 
 
 def scd2_change_log(spark, folder):
+    """For each version after a customer's first, the tracked columns that changed."""
     return scd.change_log(scd2_replay(spark, folder))
 
 
 def scd2_interval_audit(spark, folder):
+    """Defects of the Type 2 history; a correct history gives no rows."""
     return scd.interval_audit(scd2_replay(spark, folder))
 
 

@@ -45,98 +45,122 @@ def _place_args(spark, folder):
 
 
 def sales_by_country_fiscal_year(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Snowflake report: revenue, distinct orders and lines by customer country and fiscal year."""
     return reports.sales_by_country_fiscal_year(*_place_args(spark, folder), start, end)
 
 
 def sales_by_state_fiscal_year(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Revenue, distinct orders and lines by country, state name and fiscal year."""
     return reports.sales_by_state_fiscal_year(*_place_args(spark, folder), start, end)
 
 
 def approx_customers_by_country_year(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Estimated distinct buying customers per country and fiscal year."""
     return reports.approx_customers_by_country_year(*_place_args(spark, folder), start, end)
 
 
 def running_revenue_by_country(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Monthly revenue per customer country with its running total."""
     return reports.running_revenue_by_country(*_place_args(spark, folder), start, end)
 
 
 def sales_rollup_geography(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Revenue and distinct orders with country, state and city subtotals and a grand total."""
     return reports.sales_rollup_geography(*_place_args(spark, folder), start, end)
 
 
 def sales_by_year_category(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Star report: orders, lines, units, revenue, discounts, mean line and date range by year and category."""
     return reports.sales_by_year_category(fact(spark, folder), product_star(spark, folder), start, end)
 
 
 def category_revenue_growth(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Year-over-year revenue growth per category from the star report."""
     return reports.category_revenue_growth(sales_by_year_category(spark, folder, start, end))
 
 
 def sales_by_brand_year(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Revenue, discounts, units and distinct orders by brand name and year."""
     return reports.sales_by_brand_year(fact(spark, folder), product_star(spark, folder), start, end)
 
 
 def top_products_by_category(spark, folder, n=5, start=DEFAULT_START, end=DEFAULT_END):
+    """The best-selling products by revenue within each category."""
     return reports.top_products_by_category(fact(spark, folder), product_star(spark, folder), n, start, end)
 
 
 def approx_line_value_quantiles(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Approximate median, 90th and 99th percentile of line value per category."""
     return reports.approx_line_value_quantiles(fact(spark, folder), product_star(spark, folder), start, end)
 
 
 def sales_by_month(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Monthly revenue, distinct orders, lines and units over the calendar."""
     return reports.sales_by_month(fact(spark, folder), start, end)
 
 
 def sales_weekend_weekday(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Weekend against weekday revenue, orders, lines and selling days per year."""
     return reports.sales_weekend_weekday(fact(spark, folder), start, end)
 
 
 def sales_by_iso_week(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Revenue and distinct orders by calendar year and ISO week."""
     return reports.sales_by_iso_week(fact(spark, folder), start, end)
 
 
 def sales_by_order_status(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Revenue, distinct orders and lines by raw order status and year."""
     return reports.sales_by_order_status(fact(spark, folder), start, end)
 
 
 def sales_by_payment_method(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Revenue and distinct orders by payment method, payment status and year."""
     return reports.sales_by_payment_method(fact(spark, folder), _t(spark, folder, "payments"), start, end)
 
 
 def top_customers_by_revenue(spark, folder, n=100, start=DEFAULT_START, end=DEFAULT_END):
+    """The customers with the highest revenue over the calendar, ranked."""
     return reports.top_customers_by_revenue(fact(spark, folder), n, start, end)
 
 
 def order_total_reconciliation(spark, folder):
+    """Orders whose recorded total disagrees with the sum of their lines."""
     return audit.order_total_reconciliation(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"))
 
 
 def orders_without_lines(spark, folder):
+    """Orders that no line references, which every sales fact drops."""
     return audit.orders_without_lines(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"))
 
 
 def orphan_key_audit(spark, folder):
+    """Per foreign key of the retail model: child rows, NULL keys and keys without a parent."""
     return audit.orphan_key_audit({name: _t(spark, folder, name) for name in RETAIL_TABLES})
 
 
 def inactive_product_sales(spark, folder):
+    """Lines, units and revenue of products flagged inactive."""
     return audit.inactive_product_sales(_t(spark, folder, "order_lines"), _t(spark, folder, "products"))
 
 
 def customer_order_summary(spark, folder):
+    """Per customer: first and last order date, distinct orders and revenue."""
     return audit.customer_order_summary(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"))
 
 
 def monthly_cohort_retention(spark, folder):
+    """Customers of each first-order-month cohort active in each later month."""
     return audit.monthly_cohort_retention(_t(spark, folder, "order_headers"))
 
 
 def order_payment_mismatch(spark, folder):
+    """Completed orders whose payment is missing or not completed."""
     return audit.order_payment_mismatch(_t(spark, folder, "order_headers"), _t(spark, folder, "payments"))
 
 
 def product_pair_support(spark, folder, min_support=0.001, min_orders=2):
+    """Product pairs bought in the same orders, with order counts and support."""
     return basket.product_pair_support(_t(spark, folder, "order_lines"), min_support, min_orders)
 
 
