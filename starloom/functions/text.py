@@ -19,6 +19,10 @@ EMAIL_PATTERN = r"^[a-zA-Z0-9._%+-]+@[a-zA-Z0-9.-]+\.[a-zA-Z]{2,}\z"
 # one-digit day, a five-digit year or surrounding blanks give NULL.
 DAY_MONTH_YEAR_SHAPE = r"^[0-9]{2}-[A-Za-z]{3}-[0-9]{4}\z"
 DATE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+# The two forms of the retail customers' registration date: month/day/year with one-
+# or two-digit month and day, and ISO year-month-day.
+MONTH_DAY_YEAR_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -53,6 +57,15 @@ def parse_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(DATE_TIME_SHAPE), F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")))
 
 
+def parse_registration_date(c: Column | str) -> Column:
+    """``M/d/yyyy`` or ``yyyy-MM-dd`` text to a date; impossible dates and other text give NULL."""
+    c = _col(c)
+    return (
+        F.when(c.rlike(MONTH_DAY_YEAR_SHAPE), F.try_to_date(c, "M/d/yyyy"))
+        .when(c.rlike(ISO_DATE_SHAPE), F.try_to_date(c, "yyyy-MM-dd"))
+    )
+
+
 def is_valid_email(c: Column | str) -> Column:
     """True when the whole value matches ``EMAIL_PATTERN``; NULL for a NULL value."""
     return _col(c).rlike(EMAIL_PATTERN)

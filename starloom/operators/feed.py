@@ -219,6 +219,27 @@ def quality_by_file(bronze_with_file: DataFrame, file_column: str = "feed_file")
     return quality_report(cleaned, by=(file_column,), at_column="insert_timestamp")
 
 
+def rejections_by_file(bronze_with_file: DataFrame, file_column: str = "feed_file") -> DataFrame:
+    """Per delivered file and gate rule: the rows rejected for that rule first.
+
+    Columns: ``file_column``, ``landed_at``, ``reason``, ``rows_rejected``, the file's
+    ``rows_read`` and ``rejected_share`` (rejected over read). One aggregation per file
+    counts every reason at once; reasons with no rows are left out, so a clean file
+    gives no rows.
+    """
+    cleaned = standardize(bronze_with_file, keep=(file_column,))
+    reason = reject_reason()
+    per_file = cleaned.groupBy(file_column, F.col("insert_timestamp").alias("landed_at")).agg(
+        F.count(F.lit(1)).alias("rows_read"),
+        *[F.count_if(reason == F.lit(r)).alias(r) for r in REJECT_REASONS],
+    )
+    long = per_file.unpivot([file_column, "landed_at", "rows_read"], list(REJECT_REASONS), "reason", "rows_rejected")
+    return long.filter(F.col("rows_rejected") > 0).select(
+        file_column, "landed_at", "reason", "rows_rejected", "rows_read",
+        (F.col("rows_rejected") / F.col("rows_read")).alias("rejected_share"),
+    )
+
+
 def latest_rows(bronze: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most recently ingested rows; ties by the raw columns, NULLs first."""
     order = [F.col("insert_timestamp").desc()] + [F.col(c).asc_nulls_first() for c in RAW_COLUMNS]

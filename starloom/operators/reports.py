@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.text import parse_registration_date
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, with_calendar
 from starloom.operators.model import customer_places
 from starloom.operators.topk import ranked_top_n, top_n_per_group
@@ -234,3 +235,36 @@ def top_customers_by_revenue(fact, n: int = 100, start=DEFAULT_START, end=DEFAUL
     )
     ranked = ranked_top_n(per_customer, [F.col("revenue").desc_nulls_last(), F.col("customer_id").asc()], n)
     return ranked.select("rank", "customer_id", "revenue", "orders")
+
+
+def sales_by_registration_year(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Buying customers, distinct orders, lines and revenue by the year customers registered.
+
+    A customer's registration day is the earliest one that parses among its rows
+    (``M/d/yyyy`` or ``yyyy-MM-dd``), so repeated customer rows count once. Orders of a
+    NULL or unknown customer, and customers whose date does not parse, fall under a
+    NULL year, so the years add up to the whole fact. The fact is first reduced to one
+    row per customer (its distinct orders deduplicated per (customer, order) before
+    the shuffle on the customer), so a customer holding a large share of the orders
+    reaches the join as one row.
+    """
+    per_customer = fact.groupBy("customer_id").agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.count("order_item_id").alias("lines"),
+        F.sum("line_total").alias("revenue"),
+    )
+    registered = (
+        customers.filter(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min(parse_registration_date("registration_date")).alias("registered_on"))
+    )
+    return (
+        per_customer.join(registered, "customer_id", "left")
+        .groupBy(F.year("registered_on").alias("registration_year"))
+        .agg(
+            F.count("customer_id").alias("buying_customers"),
+            F.sum("orders").cast("bigint").alias("orders"),
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )

@@ -223,6 +223,37 @@ def change_log(history: DataFrame, keys=(KEY,), tracked=TRACKED_COLUMNS) -> Data
     return prev.select(*keys, "effective_from", F.filter(names, lambda x: x.isNotNull()).alias("changed_columns"))
 
 
+def key_profile(history: DataFrame, gated: DataFrame, batch_column: str = "insert_timestamp", keys=(KEY,),
+                tracked=TRACKED_COLUMNS) -> DataFrame:
+    """Per key of a Type 2 history: how often it changed and how often it arrived.
+
+    Columns: the keys, ``versions``, ``batches_seen`` (distinct arrivals of the key's
+    rows that passed the gate), ``first_effective_from``, ``last_effective_from`` and,
+    per tracked column, ``<column>_changes``: the versions in which that column differs
+    (null-safe) from the version before. A key with ``versions`` close to
+    ``batches_seen`` churns on nearly every load. The history is windowed once per key
+    (bounded by the number of loads) and aggregated on the same partitioning; the
+    arrivals are counted per (key, batch) before the shuffle on the key.
+    """
+    w = Window.partitionBy(*keys).orderBy("effective_from")
+    flags = [
+        (F.lag("effective_from").over(w).isNotNull() & ~F.col(c).eqNullSafe(F.lag(c).over(w))).cast("int").alias(c)
+        for c in tracked
+    ]
+    per_version = history.select(*keys, "effective_from", *flags)
+    versions = per_version.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min("effective_from").alias("first_effective_from"),
+        F.max("effective_from").alias("last_effective_from"),
+        *[F.sum(c).cast("bigint").alias(f"{c}_changes") for c in tracked],
+    )
+    seen = gated.groupBy(*keys).agg(F.count_distinct(batch_column).alias("batches_seen"))
+    return versions.join(seen, list(keys), "left").select(
+        *keys, "versions", F.coalesce("batches_seen", F.lit(0)).alias("batches_seen"),
+        "first_effective_from", "last_effective_from", *[f"{c}_changes" for c in tracked],
+    )
+
+
 def interval_audit(history: DataFrame, keys=(KEY,)) -> DataFrame:
     """One row per defect of a history: ``customer_id``, ``problem``, ``effective_from``.
 

@@ -71,6 +71,12 @@ def quarantine(spark, folder, at=REPORT_CLOCK):
     return spark.read.parquet(runs.quarantine_root(table)).select(*feed.CLEANED_COLUMNS, "reason")
 
 
+def rejections_by_file(spark, folder):
+    """Rows rejected by the quality gate per delivered file and first broken rule."""
+    raw = read_table(spark, folder, "customer_feed").withColumnRenamed("landed_at", "insert_timestamp")
+    return feed.rejections_by_file(raw, "feed_file")
+
+
 def latest_rows(spark, folder, n=10):
     """The most recently ingested bronze rows with a stable tie-break."""
     return feed.latest_rows(bronze(spark, folder), n)
@@ -227,6 +233,11 @@ def scd2_change_log(spark, folder):
     return scd.change_log(scd2_replay(spark, folder))
 
 
+def scd2_key_profile(spark, folder):
+    """Per customer of the Type 2 history: versions, arrivals and changes per tracked column."""
+    return scd.key_profile(scd2_replay(spark, folder), gated(spark, folder))
+
+
 def scd2_interval_audit(spark, folder):
     """Defects of the Type 2 history; a correct history gives no rows."""
     return scd.interval_audit(scd2_replay(spark, folder))

@@ -124,6 +124,13 @@ def top_customers_by_revenue(spark, folder, n=100, start=DEFAULT_START, end=DEFA
     return reports.top_customers_by_revenue(fact(spark, folder), n, start, end)
 
 
+def sales_by_registration_year(spark, folder):
+    """Buying customers, orders, lines and revenue by the year customers registered."""
+    fact_rows = model.fact_sales(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"),
+                                 ("order_id", "customer_id"), ("order_item_id", "line_total"))
+    return reports.sales_by_registration_year(fact_rows, _t(spark, folder, "customers"))
+
+
 def order_total_reconciliation(spark, folder):
     """Orders whose recorded total disagrees with the sum of their lines."""
     return audit.order_total_reconciliation(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"))

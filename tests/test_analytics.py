@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 from collections import Counter
@@ -104,3 +105,29 @@ def test_preview_rows_come_from_the_table(spark, data_dir, scale):
     assert len(preview) == 5
     for row, k in Counter(preview).items():
         assert table[row] >= k
+
+
+def test_registration_date_parses_both_forms(spark):
+    from starloom.functions.text import parse_registration_date
+
+    values = ["1/5/2020", "12/31/2023", "2021-03-07", "2/30/2021", "13/1/2020", " 1/5/2020", "junk",
+              "2021-3-7", None]
+    df = spark.createDataFrame([(v,) for v in values], "d string")
+    got = [r[0] for r in df.select(parse_registration_date("d")).collect()]
+    assert got == [dt.date(2020, 1, 5), dt.date(2023, 12, 31), dt.date(2021, 3, 7)] + [None] * 6
+
+
+def test_sales_by_registration_year_on_built_rows(spark):
+    from starloom.operators import reports
+
+    # Made-up customers: a repeated row, two rows disagreeing on the date, one unparseable date.
+    customers = spark.createDataFrame([
+        ("A", "3/4/2019"), ("A", "3/4/2019"), ("B", "2020-01-01"), ("B", "6/1/2019"), ("C", "junk"), (None, "1/1/2018"),
+    ], "customer_id string, registration_date string")
+    fact = spark.createDataFrame([
+        (1, "A", 10, 5.0), (1, "A", 11, 7.0), (2, "B", 12, 1.0), (3, "C", 13, 2.0),
+        (4, None, 14, 4.0), (5, "Z", 15, 8.0), (5, "Z", None, None),
+    ], "order_id bigint, customer_id string, order_item_id bigint, line_total double")
+    got = {r.registration_year: tuple(r)[1:] for r in reports.sales_by_registration_year(fact, customers).collect()}
+    # A and B both registered in 2019 (B's earliest date); C, Z and the NULL customer have no year.
+    assert got == {2019: (2, 2, 3, 13.0), None: (2, 3, 3, 14.0)}

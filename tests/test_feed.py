@@ -121,3 +121,22 @@ def test_single_metric_operators_agree_with_the_report(cleaned):
     assert feed.pattern_violations(cleaned).first().invalid_emails == report["invalid_emails"]
     profile = {r.column: r.null_count for r in feed.null_profile(cleaned).collect()}
     assert profile["registration_date"] == report["null_registration_date"]
+
+
+def test_rejections_by_file_count_each_first_broken_rule(spark):
+    # Made-up records in two drops; a clean drop gives no rows.
+    t1 = dt.datetime(2024, 1, 9, 3, 0, 0)
+    rows = [r + ("a.csv",) for r in ROWS] + [
+        ("C7", "ok", "ok@example.com", "rome", "01-Jan-2020", "2024-01-01 00:00:00", t1, "b.csv"),
+        ("C7", "ok", "ok@example.com", "rome", "01-Jan-2020", "2024-01-01 00:00:00", t1, "b.csv"),
+    ]
+    got = feed.rejections_by_file(spark.createDataFrame(rows, RAW + ", feed_file string")).collect()
+    by_reason = {r.reason: r for r in got}
+    assert {r.feed_file for r in got} == {"a.csv"}
+    # C2 (leading space), C3 (a@@b.com) and C6 (non-ASCII local part) fail the pattern;
+    # C5 has no name; one row has no key.
+    assert {k: v.rows_rejected for k, v in by_reason.items()} == {
+        "invalid_email": 3, "null_first_name": 1, "null_key": 1,
+    }
+    assert all(r.rows_read == len(ROWS) and r.landed_at == T0 for r in got)
+    assert by_reason["invalid_email"].rejected_share == pytest.approx(3 / len(ROWS))

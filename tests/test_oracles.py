@@ -54,11 +54,13 @@ JOBS = {
     "customer_order_summary": retail.customer_order_summary,
     "monthly_cohort_retention": retail.monthly_cohort_retention,
     "order_payment_mismatch": retail.order_payment_mismatch,
+    "sales_by_registration_year": retail.sales_by_registration_year,
     "star_build": warehouse.publish_star,
     "snowflake_build": warehouse.publish_snowflake,
     "feed_standardize": customers.cleaned,
     "feed_quality_gate": customers.gated,
     "feed_quarantine": customers.quarantine,
+    "feed_rejections_by_reason_and_file": customers.rejections_by_file,
     "feed_duplicate_keys": customers.duplicate_keys,
     "feed_rows_since": customers.rows_since,
     "feed_latest_rows": customers.latest_rows,
@@ -79,6 +81,7 @@ JOBS = {
     "scd2_point_in_time": customers.scd2_point_in_time,
     "scd2_change_log": customers.scd2_change_log,
     "scd2_interval_audit": customers.scd2_interval_audit,
+    "scd2_hot_key_profile": customers.scd2_key_profile,
     "scd2_changed_rows": customers.scd2_changed_rows,
 }
 
