@@ -44,24 +44,39 @@ def order_total_reconciliation(order_headers: DataFrame, order_lines: DataFrame,
 
 
 def orders_without_lines(order_headers: DataFrame, order_lines: DataFrame) -> DataFrame:
-    """Distinct header rows that no order line references."""
+    """Distinct header rows that no order line references.
+
+    The lines are reduced to distinct order ids map-side first, so an order with very
+    many lines costs one row in the shuffle.
+    """
     return (
         order_headers.select("order_id", "customer_id", "order_date", "order_status", "order_total")
-        .join(order_lines.select("order_id"), "order_id", "left_anti")
+        .join(order_lines.select("order_id").distinct(), "order_id", "left_anti")
         .dropDuplicates(["order_id"])
     )
 
 
 def foreign_key_audit(child: DataFrame, column: str, parent: DataFrame, parent_key: str,
                       relationship: str) -> DataFrame:
-    """``child_rows``, ``null_rows`` and ``orphan_rows`` of one foreign key."""
+    """``child_rows``, ``null_rows`` and ``orphan_rows`` of one foreign key.
+
+    Child rows are counted per key before the lookup, so a key carried by a large
+    share of the rows is combined map-side and reaches the join as a single row; the
+    join is then one-to-one and both sides arrive partitioned on the key.
+    """
+    per_key = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
     keys = parent.select(F.col(parent_key).alias("_k")).distinct().withColumn("_found", F.lit(True))
-    j = child.select(F.col(column).alias("_k")).join(keys, "_k", "left")
+    j = per_key.join(keys, "_k", "left")
+
+    def total(condition=None):
+        rows = F.col("_n") if condition is None else F.when(condition, F.col("_n"))
+        return F.coalesce(F.sum(rows), F.lit(0)).cast("bigint")
+
     return j.agg(
         F.lit(relationship).alias("relationship"),
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col("_k").isNull()).alias("null_rows"),
-        F.count_if(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("orphan_rows"),
+        total().alias("child_rows"),
+        total(F.col("_k").isNull()).alias("null_rows"),
+        total(F.col("_k").isNotNull() & F.col("_found").isNull()).alias("orphan_rows"),
     )
 
 
