@@ -4,7 +4,8 @@ Every report restricts sales to the calendar (an inner join with the date dimens
 written as a pushed-down range filter plus calendar expressions). Revenue is always
 the sum of ``line_total``; ``order_total`` is never summed. Distinct order counts are
 exact. Reports that reach the customer geography first reduce the fact to one row per
-(customer, period, order), so the join to the customer side moves orders, not lines.
+(customer, period) with its distinct orders, so the join to the customer side moves
+customers, not orders or lines.
 """
 
 from __future__ import annotations
@@ -18,23 +19,38 @@ from starloom.operators.model import customer_places
 from starloom.operators.topk import ranked_top_n, top_n_per_group
 
 
-def _orders_by_customer_period(fact: DataFrame, periods: tuple[str, ...], start, end) -> DataFrame:
-    """Per (customer, period attributes, order): revenue and line count of the order."""
+def _customer_period_totals(fact: DataFrame, periods: tuple[str, ...], start, end) -> DataFrame:
+    """Per (customer, period attributes): revenue, line count and distinct orders."""
     f = with_calendar(
         fact.select("order_id", "customer_id", "order_date", "order_item_id", "line_total"),
         "order_date", periods, start, end,
     )
-    return f.groupBy("customer_id", *periods, "order_id").agg(
+    return f.groupBy("customer_id", *periods).agg(
         F.sum("line_total").alias("revenue"),
         F.count("order_item_id").alias("lines"),
+        F.count_distinct("order_id").alias("orders"),
     )
 
 
 def _sales_by_place(fact, customers, geography, periods, start, end) -> DataFrame:
-    orders = _orders_by_customer_period(fact, periods, start, end)
-    # Repeated customer rows multiply revenue and lines (every matching combination
-    # counts) but not the distinct order count.
-    return orders.join(customer_places(customers, geography), "customer_id")
+    """Per (customer, place, period): revenue, lines and distinct orders.
+
+    An order belongs to one customer, so the distinct orders of a group of customers
+    are the sum of each customer's distinct orders, and the join to the customer side
+    moves one row per customer and period instead of orders or lines. Repeated customer
+    rows are copies: they are counted once per customer and multiply revenue and lines
+    (every matching combination counts, as in a join) but not the orders.
+    """
+    totals = _customer_period_totals(fact, periods, start, end)
+    places = customer_places(customers, geography).groupBy(
+        "customer_id", "city_name", "state_name", "country_name"
+    ).agg(F.count(F.lit(1)).alias("_copies"))
+    return totals.join(places, "customer_id").select(
+        "customer_id", *periods, "city_name", "state_name", "country_name",
+        (F.col("revenue") * F.col("_copies")).alias("revenue"),
+        (F.col("lines") * F.col("_copies")).alias("lines"),
+        "orders",
+    )
 
 
 def sales_by_country_fiscal_year(fact, customers, geography, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -44,7 +60,7 @@ def sales_by_country_fiscal_year(fact, customers, geography, start=DEFAULT_START
         j.groupBy("country_name", "fiscal_year")
         .agg(
             F.sum("revenue").alias("total_sales_amount"),
-            F.count_distinct("order_id").alias("total_orders"),
+            F.sum("orders").cast("bigint").alias("total_orders"),
             F.sum("lines").cast("bigint").alias("total_items"),
         )
         .orderBy("country_name", "fiscal_year")
@@ -56,7 +72,7 @@ def sales_by_state_fiscal_year(fact, customers, geography, start=DEFAULT_START,
     j = _sales_by_place(fact, customers, geography, ("fiscal_year",), start, end)
     return j.groupBy("country_name", "state_name", "fiscal_year").agg(
         F.sum("revenue").alias("total_sales_amount"),
-        F.count_distinct("order_id").alias("total_orders"),
+        F.sum("orders").cast("bigint").alias("total_orders"),
         F.sum("lines").cast("bigint").alias("total_items"),
     )
 
@@ -82,16 +98,13 @@ def running_revenue_by_country(fact, customers, geography, start=DEFAULT_START,
 def sales_rollup_geography(fact, customers, geography, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Revenue and distinct orders with subtotals along country > state > city and a total.
 
-    An order belongs to one customer and so to one city; after reducing to one row per
-    (place, order), counting rows at any rollup level counts distinct orders.
+    An order belongs to one customer and so to one city, so summing the customers'
+    distinct orders at any rollup level counts distinct orders.
     """
     j = _sales_by_place(fact, customers, geography, (), start, end)
-    per_order = j.groupBy("country_name", "state_name", "city_name", "order_id").agg(
-        F.sum("revenue").alias("revenue")
-    )
-    rolled = per_order.rollup("country_name", "state_name", "city_name").agg(
+    rolled = j.rollup("country_name", "state_name", "city_name").agg(
         F.sum("revenue").alias("revenue"),
-        F.count(F.lit(1)).alias("orders"),
+        F.sum("orders").cast("bigint").alias("orders"),
         F.grouping_id().alias("_gid"),
     )
     level = (F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state")
