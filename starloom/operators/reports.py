@@ -230,13 +230,26 @@ def sales_by_order_status(fact, start=DEFAULT_START, end=DEFAULT_END) -> DataFra
 
 
 def sales_by_payment_method(fact, payments, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Revenue and distinct orders per payment method, payment status and year."""
-    f = _calendar_sales(fact, ("year",), start, end, ("payment_id",))
-    j = f.join(payments.select("payment_id", "payment_method", "payment_status"), "payment_id")
-    return j.groupBy("payment_method", "payment_status", "year").agg(
+    """Revenue and distinct orders per payment method, payment status and year.
+
+    An order carries one payment, so lines are first reduced to one row per (payment,
+    year) with its distinct orders, and the join to the payments moves payments, not
+    lines. Repeated payment rows multiply revenue (every matching combination counts,
+    as in a join) but not the orders.
+    """
+    f = _calendar_sales(fact, ("year",), start, end, ("payment_id",)).filter(F.col("payment_id").isNotNull())
+    per_payment = f.groupBy("payment_id", "year").agg(
         F.sum("line_total").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
     )
+    pay = payments.groupBy("payment_id", "payment_method", "payment_status").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    j = per_payment.join(pay, "payment_id")
+    return j.groupBy("payment_method", "payment_status", "year").agg(
+        F.sum(F.col("revenue") * F.col("_copies")).alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
+    )
 
 
 def top_customers_by_revenue(fact, n: int = 100, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
