@@ -223,6 +223,30 @@ def change_log(history: DataFrame, keys=(KEY,), tracked=TRACKED_COLUMNS) -> Data
     return prev.select(*keys, "effective_from", F.filter(names, lambda x: x.isNotNull()).alias("changed_columns"))
 
 
+def value_moves(history: DataFrame, column: str = "city", keys=(KEY,)) -> DataFrame:
+    """Per (previous, new) value of ``column``: how often versions moved keys between them.
+
+    A move is a version whose ``column`` differs (null-safe) from the key's version
+    before it. Columns: ``from_<column>``, ``to_<column>``, ``moves`` (versions),
+    ``keys_moved`` (distinct keys), ``first_moved_at`` and ``last_moved_at`` (the
+    versions' ``effective_from``). The window runs over one key's versions, bounded by
+    the number of loads; the moves are then counted per pair with map-side combining,
+    so a pair taken by a large share of the keys costs one row per task.
+    """
+    w = Window.partitionBy(*keys).orderBy("effective_from")
+    paired = history.select(
+        *keys, "effective_from", F.col(column).alias("_to"),
+        F.lag(column).over(w).alias("_from"), F.lag("effective_from").over(w).alias("_prev_from"),
+    )
+    moved = paired.filter(F.col("_prev_from").isNotNull() & ~F.col("_to").eqNullSafe(F.col("_from")))
+    return moved.groupBy(F.col("_from").alias(f"from_{column}"), F.col("_to").alias(f"to_{column}")).agg(
+        F.count(F.lit(1)).alias("moves"),
+        F.count_distinct(*keys).alias("keys_moved"),
+        F.min("effective_from").alias("first_moved_at"),
+        F.max("effective_from").alias("last_moved_at"),
+    )
+
+
 def key_profile(history: DataFrame, gated: DataFrame, batch_column: str = "insert_timestamp", keys=(KEY,),
                 tracked=TRACKED_COLUMNS) -> DataFrame:
     """Per key of a Type 2 history: how often it changed and how often it arrived.

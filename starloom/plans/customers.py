@@ -238,6 +238,11 @@ def scd2_key_profile(spark, folder):
     return scd.key_profile(scd2_replay(spark, folder), gated(spark, folder))
 
 
+def scd2_city_moves(spark, folder):
+    """Moves between cities recorded by the Type 2 history: versions, customers, first and last move."""
+    return scd.value_moves(scd2_replay(spark, folder), "city")
+
+
 def scd2_interval_audit(spark, folder):
     """Defects of the Type 2 history; a correct history gives no rows."""
     return scd.interval_audit(scd2_replay(spark, folder))

@@ -82,6 +82,7 @@ JOBS = {
     "scd2_change_log": customers.scd2_change_log,
     "scd2_interval_audit": customers.scd2_interval_audit,
     "scd2_hot_key_profile": customers.scd2_key_profile,
+    "scd2_city_moves": customers.scd2_city_moves,
     "scd2_changed_rows": customers.scd2_changed_rows,
 }
 
