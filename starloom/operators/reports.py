@@ -161,11 +161,15 @@ def sales_by_brand_year(fact, products_star, start=DEFAULT_START, end=DEFAULT_EN
 
 
 def top_products_by_category(fact, products_star, n: int = 5, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Top ``n`` products by revenue within each category (ties by product id; NULL last)."""
-    j = _product_sales(fact, products_star, (), start, end, ("line_total",))
-    per_product = j.groupBy("category_name", "product_id", "product_name").agg(
-        F.sum("line_total").alias("revenue")
-    )
+    """Top ``n`` products by revenue within each category (ties by product id; NULL last).
+
+    Product ids are unique, so revenue is summed per product before the product
+    dimension is joined: the join moves products, not lines, and a best-selling
+    product is combined map-side.
+    """
+    f = with_calendar(fact.select("order_date", "product_id", "line_total"), "order_date", (), start, end)
+    revenue = f.groupBy("product_id").agg(F.sum("line_total").alias("revenue"))
+    per_product = revenue.join(products_star.select("product_id", "product_name", "category_name"), "product_id")
     ranked = top_n_per_group(
         per_product, ["category_name"],
         [F.col("revenue").desc_nulls_last(), F.col("product_id").asc()], n,
