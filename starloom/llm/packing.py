@@ -11,6 +11,7 @@ the pieces of equal length.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -25,12 +26,16 @@ from starloom.llm.common import ROWS_PER_CELL, running_totals, saved
 KNOWN_WORDS = 1_000_000
 LONG_WORD = 64
 
+# Byte-level vocabularies write each byte as one printable character: itself where it has one, else from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_VISIBLE = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
 
 class _WordIds:
     """Token ids of texts, looked up word by word.
 
-    For vocabularies that split at white space before anything else and ignore case: a
-    text's ids are then those of its words in turn, and most words have been seen before.
+    For byte-level vocabularies that split at white space and ignore case: a text's ids are
+    then those of its words in turn, and most words have been seen before.
     """
 
     def __init__(self, path: str):
@@ -40,16 +45,25 @@ class _WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
 
-    def _encoded(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids. Words of Latin letters need none of the steps before the merges."""
+        merge, others = self.tokenizer.model.tokenize, []
+        for word in words:
+            text = word.decode()
+            if text.isalpha() and max(text) < "\u0250" and "\u0130" not in text:
+                seen = text.lower().encode().decode("latin-1").translate(_VISIBLE)
+                yield word, array("I", [t.id for t in merge(seen)]).tobytes()
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        yield from zip(others, (array("I", x.ids).tobytes() for x in found))
 
     def _learn(self, words: set[bytes]) -> None:
         known = self.known
         # "word," is "word" and ",": the stem is often known, and one encoding serves several endings.
-        ended = {w for w in words if w[-1:] in b".," and w[:-1].isalpha()}
+        ended = {w for w in words if w[-1:] in b".," and w[:-1].decode().isalpha()}
         plain = list(((words - ended) | {w[:-1] for w in ended} | {b".", b","}) - known.keys())
-        known.update(zip(plain, self._encoded(plain)))
+        known.update(self._encoded(plain))
         for w in ended:
             known[w] = known[w[:-1]] + known[w[-1:]]
 
@@ -76,8 +90,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
                  end_id: int = 1) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``window`` tokens.
 
-    ``tokenizer`` is a tokenizer file found at the same path on every executor; it must split
-    at white space and ignore case. Each document's ids end with ``end_id``. A piece has its
+    ``tokenizer`` is a tokenizer file found at the same path on every executor; it must be
+    byte-level, split at white space and around punctuation, and ignore case. Each document's ids end with ``end_id``. A piece has its
     document's id, ``start`` (ids before it), ``length``, ``doc_tokens`` and ``ids``, which are
     little-endian unsigned 32-bit numbers. A null text counts as empty and gives one piece.
     """
