@@ -82,9 +82,10 @@ def _settled(picked: DataFrame, size: str, order: list[str]) -> DataFrame:
     documents, each at most half of that gap, then change sides in the same order.
     """
     picked = saved(picked.drop("_before"), "mix-picked")
-    gaps = picked.groupBy("_order").agg(
-        (F.first("_wanted") - F.sum(F.col(size) * F.col("_extra"))).alias("_gap"))
-    picked = picked.join(gaps, "_order")
+    # One row per cell, so that joining it doesn't gather a large source's documents.
+    cells = picked.groupBy("_order", "_cell").agg(F.first("_wanted").alias("_wanted"), F.sum(F.col(size) * F.col("_extra")).alias("_sum"))
+    gap = F.col("_wanted") - F.sum("_sum").over(Window.partitionBy("_order"))
+    picked = picked.join(cells.select("_order", "_cell", gap.alias("_gap")), ["_order", "_cell"])
     short = (F.col(size) > 0) & (F.col(size) * 2 <= F.abs("_gap")) & (F.col("_extra") == (F.col("_gap") < 0).cast("int"))
     picked = picked.withColumn("_short", F.when(short & (F.col("_chance") > 0), F.col(size)).otherwise(F.lit(0)))
     moved = running_totals(picked, ["_order"], ["_cell"], order, {"_before": "_short"})

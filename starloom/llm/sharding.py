@@ -10,8 +10,6 @@ moving the shortest documents first. Everything is joins, aggregations and windo
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +17,9 @@ from starloom.llm.common import draw, running_totals, saved
 
 # A link's documents move in up to so many parts, so that a link larger than a shard can be split.
 PARTS = 64
+
+# Rows of one shard and length class are spread over at least so many sorts, and more from this many rows on.
+SPREADS = 16
 ROWS_PER_SPREAD = 20_000_000
 
 
@@ -107,7 +108,7 @@ def _settled(placed: DataFrame, key: str, size: str, shards: int, n: int, total:
     """
     length = F.ceil(F.log2(F.col(size) + 1)).cast("int")
     side = F.when(F.pmod(F.xxhash64(F.lit("side"), "_link"), F.lit(2)) == 0, F.lit(-1)).otherwise(F.lit(1))
-    spread = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), F.lit(1 + math.ceil(n / ROWS_PER_SPREAD)))
+    spread = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), F.lit(SPREADS + n // ROWS_PER_SPREAD))
     placed = placed.withColumns({"_all": F.lit(0), "_class": side * (64 - length), "_spread": spread})
     order = ["_link", key, size]
     placed = running_totals(placed, ["_all"], ["_at", "_class", "_spread"], order, {"_before": size, "_rank": None})
