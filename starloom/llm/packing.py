@@ -62,7 +62,7 @@ class _WordIds:
         known = self.known
         # "word," is "word" and ",": the stem is often known, and one encoding serves several endings.
         ended = {w for w in words if w[-1:] in b".," and w[:-1].decode().isalpha()}
-        plain = list(((words - ended) | {w[:-1] for w in ended} | {b".", b","}) - known.keys())
+        plain = [w for w in (words - ended) | {w[:-1] for w in ended} | {b".", b","} if w not in known]
         known.update(self._encoded(plain))
         for w in ended:
             known[w] = known[w[:-1]] + known[w[-1:]]
@@ -71,7 +71,7 @@ class _WordIds:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
-        new = set().union(*split) - self.known.keys()
+        new = {w for w in set().union(*split) if w not in self.known}
         self._learn(new)
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         for word in new:
