@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import saved
 
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_500_000
 KEYS_PER_RANGE = 4_000_000
 PARTS = 8
 END = b"\n"
