@@ -18,9 +18,9 @@ from starloom.llm.common import draw, running_totals, saved
 # A link's documents move in up to so many parts, so that a link larger than a shard can be split.
 PARTS = 64
 
-# Rows of one shard and length class are spread over at least so many sorts, and more from this many rows on.
-SPREADS = 16
+# Rows of one shard and length class are sorted in one more part for so many rows, and those of a link for so many of its own.
 ROWS_PER_SPREAD = 20_000_000
+LINKED_PER_SPREAD = 1_000
 
 
 def balanced_shards(rows: DataFrame, key: str, link: str, size: str, shards: int = 8, rounds: int = 4,
@@ -44,19 +44,20 @@ def balanced_shards(rows: DataFrame, key: str, link: str, size: str, shards: int
 def _propagated(rows: DataFrame, size: str, shards: int, rounds: int, most: float) -> DataFrame:
     """The shard of every (link, part) after the rounds of label propagation."""
     units = rows.groupBy("_link", "_part").agg(F.sum(size).alias("_bytes"), F.count("*").alias("_n"))
-    members = units.groupBy("_link").agg((F.sum("_n") > 1).alias("_linked"))
+    crowd = F.least(F.floor(F.sum("_n") / LINKED_PER_SPREAD), F.lit(PARTS))
+    members = units.groupBy("_link").agg((F.sum("_n") > 1).alias("_linked"), crowd.alias("_crowd"))
     start = F.floor(draw("start", "_link", "_part") * shards).cast("int")
-    units = units.join(members, "_link").select("_link", "_part", "_bytes", "_linked", start.alias("_at"))
+    units = units.join(members, "_link").select("_link", "_part", "_bytes", "_linked", "_crowd", start.alias("_at"))
     for turn in range(rounds):
         votes = units.filter("_linked").groupBy("_link", "_at").agg(F.sum("_bytes").alias("_votes"))
         pull = votes.groupBy("_link").agg(F.max_by("_at", F.struct("_votes", F.xxhash64("_link", "_at"))).alias("_to"))
         units = units.join(pull, "_link", "left").withColumn("_to", F.coalesce("_to", F.lit(-1))).checkpoint()
         flows = {(r["_at"], r["_to"]): r["b"] for r in units.groupBy("_at", "_to").agg(F.sum("_bytes").alias("b")).collect()}
         if not any(at != to and to >= 0 for at, to in flows):
-            return units.select("_link", "_part", "_at")
+            return units.select("_link", "_part", "_crowd", "_at")
         moves = _quotas(flows, shards, most)
         units = units.withColumn("_at", _moved(moves, shards, draw(f"turn {turn}", "_link", "_part"))).drop("_to")
-    return units.select("_link", "_part", "_at")
+    return units.select("_link", "_part", "_crowd", "_at")
 
 
 def _quotas(flows: dict[tuple[int, int], int], shards: int, most: float) -> dict[tuple[int, int, bool], float]:
@@ -108,7 +109,7 @@ def _settled(placed: DataFrame, key: str, size: str, shards: int, n: int, total:
     """
     length = F.ceil(F.log2(F.col(size) + 1)).cast("int")
     side = F.when(F.pmod(F.xxhash64(F.lit("side"), "_link"), F.lit(2)) == 0, F.lit(-1)).otherwise(F.lit(1))
-    spread = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), F.lit(SPREADS + n // ROWS_PER_SPREAD))
+    spread = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), F.lit(1 + n // ROWS_PER_SPREAD) + F.col("_crowd"))
     placed = placed.withColumns({"_all": F.lit(0), "_class": side * (64 - length), "_spread": spread})
     order = ["_link", key, size]
     placed = running_totals(placed, ["_all"], ["_at", "_class", "_spread"], order, {"_before": size, "_rank": None})
@@ -117,4 +118,4 @@ def _settled(placed: DataFrame, key: str, size: str, shards: int, n: int, total:
     placed = placed.withColumn("shard", shard)
     firsts = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("_rank") - F.col("_first")).drop(
-        "_all", "_at", "_class", "_spread", "_before", "_rank", "_first")
+        "_all", "_at", "_crowd", "_class", "_spread", "_before", "_rank", "_first")
