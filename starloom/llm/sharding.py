@@ -45,19 +45,20 @@ def _propagated(rows: DataFrame, size: str, shards: int, rounds: int, most: floa
     """The shard of every (link, part) after the rounds of label propagation."""
     units = rows.groupBy("_link", "_part").agg(F.sum(size).alias("_bytes"), F.count("*").alias("_n"))
     crowd = F.least(F.floor(F.sum("_n") / LINKED_PER_SPREAD), F.lit(PARTS))
-    members = units.groupBy("_link").agg((F.sum("_n") > 1).alias("_linked"), crowd.alias("_crowd"))
+    length = F.ceil(F.log2(F.sum("_bytes") / F.sum("_n") + 1)).cast("int")
+    members = units.groupBy("_link").agg((F.sum("_n") > 1).alias("_linked"), crowd.alias("_crowd"), length.alias("_length"))
     start = F.floor(draw("start", "_link", "_part") * shards).cast("int")
-    units = units.join(members, "_link").select("_link", "_part", "_bytes", "_linked", "_crowd", start.alias("_at"))
+    units = units.join(members, "_link").select("_link", "_part", "_bytes", "_linked", "_crowd", "_length", start.alias("_at"))
     for turn in range(rounds):
         votes = units.filter("_linked").groupBy("_link", "_at").agg(F.sum("_bytes").alias("_votes"))
         pull = votes.groupBy("_link").agg(F.max_by("_at", F.struct("_votes", F.xxhash64("_link", "_at"))).alias("_to"))
         units = units.join(pull, "_link", "left").withColumn("_to", F.coalesce("_to", F.lit(-1))).checkpoint()
         flows = {(r["_at"], r["_to"]): r["b"] for r in units.groupBy("_at", "_to").agg(F.sum("_bytes").alias("b")).collect()}
         if not any(at != to and to >= 0 for at, to in flows):
-            return units.select("_link", "_part", "_crowd", "_at")
+            return units.select("_link", "_part", "_crowd", "_length", "_at")
         moves = _quotas(flows, shards, most)
         units = units.withColumn("_at", _moved(moves, shards, draw(f"turn {turn}", "_link", "_part"))).drop("_to")
-    return units.select("_link", "_part", "_crowd", "_at")
+    return units.select("_link", "_part", "_crowd", "_length", "_at")
 
 
 def _quotas(flows: dict[tuple[int, int], int], shards: int, most: float) -> dict[tuple[int, int, bool], float]:
@@ -104,13 +105,12 @@ def _moved(chances: dict[tuple[int, int, bool], float], shards: int, luck: Colum
 def _settled(placed: DataFrame, key: str, size: str, shards: int, n: int, total: int) -> DataFrame:
     """Cut all rows, in order of their shard, into ``shards`` runs of equal size.
 
-    Within a shard the longest documents come in the middle, so the cuts, which lie near the
+    Within a shard the links of the longest documents come in the middle, so the cuts, which lie near the
     shards' ends, fall between short documents.
     """
-    length = F.ceil(F.log2(F.col(size) + 1)).cast("int")
     side = F.when(F.pmod(F.xxhash64(F.lit("side"), "_link"), F.lit(2)) == 0, F.lit(-1)).otherwise(F.lit(1))
     spread = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), F.lit(1 + n // ROWS_PER_SPREAD) + F.col("_crowd"))
-    placed = placed.withColumns({"_all": F.lit(0), "_class": side * (64 - length), "_spread": spread})
+    placed = placed.withColumns({"_all": F.lit(0), "_class": side * (64 - F.col("_length")), "_spread": spread})
     order = ["_link", key, size]
     placed = running_totals(placed, ["_all"], ["_at", "_class", "_spread"], order, {"_before": size, "_rank": None})
     middle = F.col("_before") + F.col(size) / 2
@@ -118,4 +118,4 @@ def _settled(placed: DataFrame, key: str, size: str, shards: int, n: int, total:
     placed = placed.withColumn("shard", shard)
     firsts = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("_rank") - F.col("_first")).drop(
-        "_all", "_at", "_crowd", "_class", "_spread", "_before", "_rank", "_first")
+        "_all", "_at", "_crowd", "_length", "_class", "_spread", "_before", "_rank", "_first")
