@@ -37,9 +37,20 @@ def strip_spaces(c: Column | str) -> Column:
 def title_case(c: Column | str) -> Column:
     """Upper-case the first character of each space-separated word, lower the rest.
 
-    Works per character, so ``mARY-ann`` becomes ``Mary-ann`` and ``ß`` stays ``ß``.
+    Works per character, so ``mARY-ann`` becomes ``Mary-ann``, and a first letter whose upper
+    case has several characters (``ß``) stays as it is.
     """
-    return F.initcap(_col(c))
+    c = _col(c)
+
+    def word(w: Column) -> Column:
+        first = F.substring(w, 1, 1)
+        upper = F.upper(first)
+        # Lower-casing a whole word would turn its last sigma into the final form.
+        rest = F.lower(F.translate(F.substring(w, 2, 1 << 30), "\u03a3", "\u03c3"))
+        return F.concat(F.when(F.length(upper) == 1, upper).otherwise(first), rest)
+
+    ascii_only = F.octet_length(c) == F.length(c)
+    return F.when(ascii_only, F.initcap(c)).otherwise(F.array_join(F.transform(F.split(c, " "), word), " "))
 
 
 def parse_day_month_year(c: Column | str) -> Column:

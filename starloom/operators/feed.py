@@ -50,6 +50,16 @@ def as_timestamp(value) -> dt.datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=dt.timezone.utc)
 
 
+def collected_times(df: DataFrame, column: str = "insert_timestamp") -> list[dt.datetime]:
+    """The distinct times in ``column``, ascending, as UTC ``datetime`` values.
+
+    Spark hands out collected timestamps in the zone of the driver's clock; counting
+    microseconds keeps them independent of it.
+    """
+    rows = df.select(F.unix_micros(column).alias("at")).distinct().filter("at IS NOT NULL").orderBy("at").collect()
+    return [dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=r["at"]) for r in rows]
+
+
 def stamp_arrival(df: DataFrame, at=None, column: str = "insert_timestamp") -> DataFrame:
     """Add the processing time (or the given ``at``) as ``column``."""
     value = F.current_timestamp() if at is None else F.lit(as_timestamp(at))

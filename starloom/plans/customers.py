@@ -261,7 +261,7 @@ def scd2_timed_merge_day(spark, folder, day="2024-07-02"):
     day_rows = gated(spark, folder).filter(
         (F.col("insert_timestamp") >= F.lit(start)) & (F.col("insert_timestamp") < F.lit(end))
     )
-    at = day_rows.agg(F.max("insert_timestamp")).first()[0]
-    if at is None:
+    times = feed.collected_times(day_rows.agg(F.max("insert_timestamp").alias("insert_timestamp")))
+    if not times:
         return history
-    return scd.scd2_timed_merge(history, scd.latest_per_key(day_rows), at)
+    return scd.scd2_timed_merge(history, scd.latest_per_key(day_rows), times[0])

@@ -6,7 +6,7 @@ WITH bronze AS (
 clean AS (
     SELECT customer_id,
            CASE WHEN first_name IS NULL THEN NULL ELSE array_to_string(list_transform(
-               string_split(trim(first_name, ' '), ' '), lambda w: upper(w[1]) || lower(w[2:])), ' ') END AS first_name,
+               string_split(trim(first_name, ' '), ' '), lambda w: CASE w[1] WHEN 'ß' THEN 'ß' ELSE upper(w[1]) END || lower(w[2:])), ' ') END AS first_name,
            lower(email) AS email,
            city,
            CASE WHEN regexp_full_match(registration_date, '[0-9]{2}-[A-Za-z]{3}-[0-9]{4}')

@@ -20,14 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.sources.versioned import VersionedTable
-from starloom.streaming.ingest import check_sink
+from starloom.streaming.ingest import ANY_AGE, check_sink
 
 RESULT_COLUMNS = ("order_date", "revenue", "lines", "orders")
 
 
 def read_parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
     """A stream over the Parquet files landing in ``path``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).option(
+        "maxFileAge", ANY_AGE).parquet(path)
 
 
 def _with_dates(lines: DataFrame, headers: DataFrame) -> DataFrame:

@@ -140,3 +140,27 @@ def test_rejections_by_file_count_each_first_broken_rule(spark):
     }
     assert all(r.rows_read == len(ROWS) and r.landed_at == T0 for r in got)
     assert by_reason["invalid_email"].rejected_share == pytest.approx(3 / len(ROWS))
+
+
+def test_title_case_goes_character_by_character(spark):
+    from starloom.functions.text import title_case
+
+    names = {"ßamar": "ßamar", "ΟΔΟΣ": "Οδοσ", "ǆabc": "Ǆabc", "mARY-ann": "Mary-ann", "élan  ßo": "Élan  ßo", "": "", None: None}
+    rows = spark.createDataFrame([(n,) for n in names], "n string").select("n", title_case("n").alias("t")).collect()
+    assert {r.n: r.t for r in rows} == names
+
+
+def test_collected_times_do_not_depend_on_the_local_zone(spark, monkeypatch):
+    import datetime as dt
+    import time
+
+    from starloom.operators.feed import collected_times
+
+    rows = spark.sql("SELECT timestamp'2024-01-02 03:04:05.000006' AS insert_timestamp UNION ALL SELECT NULL")
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert collected_times(rows) == [dt.datetime(2024, 1, 2, 3, 4, 5, 6, tzinfo=dt.timezone.utc)]
+    finally:
+        monkeypatch.undo()
+        time.tzset()

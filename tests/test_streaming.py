@@ -81,3 +81,13 @@ def test_stream_quality_per_drop(spark, tmp_path):
     assert got[("drop_3.csv", "duplicate_keys")] == 1
     assert got[("drop_2.csv", "invalid_emails")] == 1
     assert got[("drop_2.csv", "null_registration_date")] == 1
+
+def test_late_file_is_ingested_once(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    _land(landing, FILES[2:])
+    assert ingest_bronze(spark, landing, table, arrival="file") == 1
+    month_older = FILES[2][1] - 30 * 86_400
+    _land(landing, [("late.csv", month_older, FILES[0][2])])
+    assert ingest_bronze(spark, landing, table, arrival="file") == 1
+    assert ingest_bronze(spark, landing, table, arrival="file") == 0
+    assert read_bronze(spark, table).count() == 4
