@@ -22,7 +22,7 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.common import saved, with_group_minimum
+from starloom.llm.common import in_slices, saved, with_group_minimum
 from starloom.session import scratch_dir
 
 LEAST_REVISIT = 100
@@ -108,7 +108,7 @@ def write_archives(pages: DataFrame, folder: str, page_id: str = "page_id", url:
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, size, records, done = None, "", 0, 0, []
-        for page in (row for batch in batches for row in batch.to_pylist()):
+        for page in (row for batch in in_slices(batches) for row in batch.to_pylist()):
             if out is None:
                 path, size, records = f"{folder}/{uuid.uuid4().hex}.warc.gz", 0, 0
                 store, place = _location(path)

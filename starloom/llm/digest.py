@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.common import in_slices
+
 BUCKETS = 1024
 MULTIPLIER = 2654435761
 LEAST_RANGE = 5_000
@@ -100,7 +102,7 @@ def _compared(batches: Iterator[pa.RecordBatch], replaced: int) -> Iterator[pa.R
     names = ["id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
     kinds = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
     held = None
-    for batch in batches:
+    for batch in in_slices(batches):
         out = []
         for doc, text, part, closes in zip(*(column.to_pylist() for column in batch.columns)):
             if held and held[3]:

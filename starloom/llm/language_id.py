@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import draw
+from starloom.llm.common import draw, in_slices
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 40
@@ -153,18 +153,16 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = _parser(known) if known else None
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = part.column(part.num_columns - 1).to_pylist()
-                spoken = [i for i, t in enumerate(texts) if parser and t and any(map(str.isalpha, t))]
-                found = [(UNKNOWN, 0.0)] * len(texts)
-                for i, answer in zip(spoken, parser([texts[i] for i in spoken]) if spoken else []):
-                    found[i] = answer
-                names, scores = zip(*found)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                    [*part.schema.names[:-1], "lang_pred", "score"])
+        for part in in_slices(batches):
+            texts = part.column(part.num_columns - 1).to_pylist()
+            spoken = [i for i, t in enumerate(texts) if parser and t and any(map(str.isalpha, t))]
+            found = [(UNKNOWN, 0.0)] * len(texts)
+            for i, answer in zip(spoken, parser([texts[i] for i in spoken]) if spoken else []):
+                found[i] = answer
+            names, scores = zip(*found)
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns[:-1], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                [*part.schema.names[:-1], "lang_pred", "score"])
 
     results = docs.select(*keep).withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
     return docs.select(*keep, F.col(text).cast("string").alias("_text")).mapInArrow(named, results)

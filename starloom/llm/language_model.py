@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import saved
+from starloom.llm.common import in_slices, saved
 
 BLOCK_TOKENS = 1_500_000
 KEYS_PER_RANGE = 4_000_000
@@ -72,7 +72,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], BLOCK_FIELDS)
 
     size = 0
-    for batch in batches:
+    for batch in in_slices(batches):
         kind = batch.schema.types[0]
         for doc, train, text in zip(*(c.to_pylist() for c in (batch.column(0), batch.column(1), batch.column(2).cast(pa.binary())))):
             words = (text or b"").lower().split()

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.common import in_slices
+
 COVERAGE = 0.8
 
 # Notices that authors are asked to put in their files, or commonly do, by SPDX identifier.
@@ -146,7 +148,7 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     scan = Scanner(NOTICES if notices is None else notices, coverage)
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             rows = [(doc, *hit) for doc, t in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()) if t for hit in scan(t)]
             kinds = [batch.schema.types[0], pa.string(), pa.float64(), pa.int64(), pa.int64()]
             columns = zip(*rows) if rows else [[]] * len(kinds)

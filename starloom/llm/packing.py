@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import ROWS_PER_CELL, running_totals, saved
+from starloom.llm.common import ROWS_PER_CELL, in_slices, running_totals, saved
 
 KNOWN_WORDS = 1_000_000
 LONG_WORD = 64
@@ -101,17 +101,15 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _word_ids(tokenizer)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]
-                rows = []
-                for doc, ids in zip(part.column(0).to_pylist(), encode(texts)):
-                    ids += end
-                    n = len(ids) // 4
-                    rows += [(doc, s, min(window, n - s), n, ids[4 * s:4 * (s + window)]) for s in range(0, n, window)]
-                kinds = [part.schema.types[0], pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
+        for part in in_slices(batches):
+            texts = [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]
+            rows = []
+            for doc, ids in zip(part.column(0).to_pylist(), encode(texts)):
+                ids += end
+                n = len(ids) // 4
+                rows += [(doc, s, min(window, n - s), n, ids[4 * s:4 * (s + window)]) for s in range(0, n, window)]
+            kinds = [part.schema.types[0], pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
     pieces = docs.select(doc_id, F.col(text).cast("string")).mapInArrow(
         cut, f"doc {kind}, start bigint, length bigint, doc_tokens bigint, ids binary")

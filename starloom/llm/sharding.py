@@ -23,8 +23,8 @@ ROWS_PER_SPREAD = 20_000_000
 LINKED_PER_SPREAD = 1_000
 
 
-def balanced_shards(rows: DataFrame, key: str, link: str, size: str, shards: int = 8, rounds: int = 4,
-                    slack: float = 0.01) -> DataFrame:
+def balanced_shards(rows: DataFrame, key: str, link: str, size: str, shards: int = 8, rounds: int = 8,
+                    slack: float = 0.1) -> DataFrame:
     """``rows`` with ``shard`` (0 to ``shards`` - 1) and ``slot``, gapless from 0 in each shard.
 
     ``size`` is a positive whole number per row. Rows with a null ``link`` have no partners.
