@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.common import in_slices, saved
 
-BLOCK_TOKENS = 1_500_000
+BLOCK_TOKENS = 1_000_000
 KEYS_PER_RANGE = 4_000_000
 PARTS = 8
 END = b"\n"
@@ -121,7 +121,7 @@ def _ranges(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 def _requests(ranges: int) -> Callable:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in (r for batch in in_slices(batches, 1) for r in batch.to_pylist()):
             block = _Block(row)
             for n, index in ((1, block.word), (2, block.pair)):
                 keys = block.grams[n]
@@ -220,7 +220,7 @@ def score_documents(docs: DataFrame, train: str, doc_id: str = "doc_id", text: s
 
     def events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CONTEXTS * BINS * BINS, np.int64)
-        for row in (r for batch in batches for r in batch.to_pylist()):
+        for row in (r for batch in in_slices(batches, 1) for r in batch.to_pylist()):
             for _, _, contexts, pairs, words in _estimates(row, True, n_types, n_train):
                 cell = (_bucket(contexts) * BINS + _bins(pairs, n_types)) * BINS + _bins(words, n_types)
                 counts += np.bincount(cell, minlength=len(counts))
@@ -232,7 +232,7 @@ def score_documents(docs: DataFrame, train: str, doc_id: str = "doc_id", text: s
     weights = learned_weights(held_out.groupBy("bucket", "pair_bin", "word_bin").agg(F.sum("n").alias("n")).toPandas())
 
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, row in ((b.schema.field("docs").type.value_type, r) for b in batches for r in b.to_pylist()):
+        for ids, row in ((b.schema.field("docs").type.value_type, r) for b in in_slices(batches, 1) for r in b.to_pylist()):
             lengths = np.array(row["lengths"])
             starts = np.append(0, np.cumsum(lengths)[:-1])
             _, counts, contexts, pairs, words = next(_estimates(row, False, n_types, n_train))
