@@ -56,7 +56,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, placed in sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer), ["doc_id", "start"])
+    # The workers have run the stages before and still hold their memory, so they remember fewer words here.
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer, known_words=300_000), ["doc_id", "start"])
 
 
 STAGES = [

@@ -38,12 +38,13 @@ class _WordIds:
     then those of its words in turn, and most words have been seen before.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = KNOWN_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.most = most
 
     def _encoded(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
         """Each word with its ids. Words of Latin letters need none of the steps before the merges."""
@@ -68,7 +69,7 @@ class _WordIds:
             known[w] = known[w[:-1]] + known[w[-1:]]
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
+        if len(self.known) > self.most:
             self.known.clear()
         split = [(t if b"<|" in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
         new = {w for w in set().union(*split) if w not in self.known}
@@ -81,26 +82,27 @@ class _WordIds:
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> _WordIds:
+def _word_ids(path: str, most: int) -> _WordIds:
     """One lookup per worker process, kept from task to task."""
-    return _WordIds(path)
+    return _WordIds(path, most)
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = 2048,
-                 end_id: int = 1) -> DataFrame:
+                 end_id: int = 1, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``window`` tokens.
 
     ``tokenizer`` is a tokenizer file found at the same path on every executor; it must be
     byte-level, split at white space and around punctuation, and ignore case. Each document's ids end with ``end_id``. A piece has its
     document's id, ``start`` (ids before it), ``length``, ``doc_tokens`` and ``ids``, which are
-    little-endian unsigned 32-bit numbers. A null text counts as empty and gives one piece.
+    little-endian unsigned 32-bit numbers. ``known_words`` bounds how many words' ids a worker
+    remembers, at about 150 bytes each; the result doesn't depend on it. A null text counts as empty and gives one piece.
     """
     end = np.array([end_id], "<u4").tobytes()
     kind = docs.schema[doc_id].dataType.simpleString()
     names = ["doc", "start", "length", "doc_tokens", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_ids(tokenizer)
+        encode = _word_ids(tokenizer, known_words)
         for part in in_slices(batches):
             texts = [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]
             rows = []
