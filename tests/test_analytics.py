@@ -131,3 +131,13 @@ def test_sales_by_registration_year_on_built_rows(spark):
     got = {r.registration_year: tuple(r)[1:] for r in reports.sales_by_registration_year(fact, customers).collect()}
     # A and B both registered in 2019 (B's earliest date); C, Z and the NULL customer have no year.
     assert got == {2019: (2, 2, 3, 13.0), None: (2, 3, 3, 14.0)}
+
+
+def test_components_with_one_attribute_shared_by_most_entities(spark):
+    from starloom.operators.graph import connected_components, split_hot_attributes
+
+    edges = spark.createDataFrame([(i, "shared" if i % 10 else f"own{i % 20}") for i in range(1, 301)] + [(500, None)], "id long, mail string")
+    parts = split_hot_attributes(edges.filter("mail IS NOT NULL"), "id", "mail", links_per_part=30).groupBy("mail", "_part").count().collect()
+    assert len([r for r in parts if r.mail == "shared"]) == 9 and max(r["count"] for r in parts) < 60
+    got = {r.id: r.component for r in connected_components(edges, "id", "mail", links_per_part=30).collect()}
+    assert got == {i: 1 if i % 10 else 10 if i % 20 else 20 for i in range(1, 301)} | {500: 500}
