@@ -54,7 +54,7 @@ def test_type1_runs_equal_replay(spark):
     assert dim["C4"].city == "metz"  # a stale record still wins in Type 1
     assert dim["C2"].city is None  # the cleared city from the last passing batch
     stats = {a: (r.stats["inserted"], r.stats["updated"], r.stats["unchanged"]) for a, r in reports}
-    replayed = {r.insert_timestamp: (r.inserted, r.updated, r.unchanged) for r in scd.replay_scd1_stats(gated).collect()}
+    replayed = {r.insert_timestamp.astimezone(dt.timezone.utc): (r.inserted, r.updated, r.unchanged) for r in scd.replay_scd1_stats(gated).collect()}
     assert stats == replayed
     # Re-running the last batch changes nothing.
     before = table.read().collect()
@@ -74,7 +74,7 @@ def test_type2_runs_equal_replay_both_rules(spark):
         assert_same_rows(history.collect(), scd.replay_scd2(gated, null_safe=null_safe).collect(), "scd2")
         assert scd.interval_audit(history).count() == 0
         stats = {a: tuple(r.stats.values()) for a, r in reports}
-        replayed = {r.insert_timestamp: (r.new_keys, r.changed_keys, r.unchanged_keys)
+        replayed = {r.insert_timestamp.astimezone(dt.timezone.utc): (r.new_keys, r.changed_keys, r.unchanged_keys)
                     for r in scd.replay_scd2_stats(gated, null_safe=null_safe).collect()}
         assert stats == replayed
         c2 = sorted((r.effective_from, r.city) for r in history.collect() if r.customer_id == "C2")
