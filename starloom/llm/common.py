@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from functools import lru_cache
+from typing import TypeVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +18,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ROWS_PER_CELL = 200_000
 
+Model = TypeVar("Model")
+
 
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written once below the session's shared checkpoint folder and read back.
@@ -35,6 +39,15 @@ def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 500) -> Iterator[pa
             yield batch.slice(at, rows)
 
 
+@lru_cache(maxsize=1)
+def worker_model(build: Callable[..., Model], *args: Hashable) -> Model:
+    """What ``build`` makes of ``args``, kept from task to task in each worker process.
+
+    A worker holds one such model at a time: the next operator's takes the place of the last.
+    """
+    return build(*args)
+
+
 def draw(seed: str, *keys: str | Column) -> Column:
     """A repeatable pseudo-random number in (0, 1) per combination of keys."""
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11)

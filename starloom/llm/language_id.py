@@ -12,14 +12,13 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.common import draw, in_slices
+from starloom.llm.common import draw, in_slices, worker_model
 
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 40
@@ -137,11 +136,6 @@ class _Parser:
         return [(self.languages[b], float(1 / o)) for b, o in zip(best, odds)]
 
 
-@lru_cache(maxsize=1)
-def _parser(samples: tuple[tuple[str, str], ...]) -> _Parser:
-    return _Parser(samples)
-
-
 def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """The columns ``keep`` (by default all) of ``docs``, then ``lang_pred`` and ``score`` from 0 to 1.
 
@@ -152,7 +146,7 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
     known = tuple(sorted(samples.items()))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parser = _parser(known) if known else None
+        parser = worker_model(_Parser, known) if known else None
         for part in in_slices(batches):
             texts = part.column(part.num_columns - 1).to_pylist()
             spoken = [i for i, t in enumerate(texts) if parser and t and any(map(str.isalpha, t))]

@@ -14,14 +14,13 @@ import os
 from array import array
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import ROWS_PER_CELL, in_slices, running_totals, saved
+from starloom.llm.common import ROWS_PER_CELL, in_slices, running_totals, saved, worker_model
 
 KNOWN_WORDS = 1_000_000
 LONG_WORD = 64
@@ -81,12 +80,6 @@ class _WordIds:
         return ids
 
 
-@lru_cache(maxsize=1)
-def _word_ids(path: str, most: int) -> _WordIds:
-    """One lookup per worker process, kept from task to task."""
-    return _WordIds(path, most)
-
-
 def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text: str = "text", window: int = 2048,
                  end_id: int = 1, known_words: int = KNOWN_WORDS) -> DataFrame:
     """Token ids of every document, cut into pieces of at most ``window`` tokens.
@@ -102,7 +95,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text:
     names = ["doc", "start", "length", "doc_tokens", "ids"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _word_ids(tokenizer, known_words)
+        encode = worker_model(_WordIds, tokenizer, known_words)
         for part in in_slices(batches):
             texts = [t or b"" for t in part.column(1).cast(pa.binary()).to_pylist()]
             rows = []
