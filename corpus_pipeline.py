@@ -37,11 +37,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Documents with null ids come after all others in their group, in order of a hash of their text.
     """
-    ident = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("text"))
-    rows = docs.select(F.struct("*").alias("row"), ident.alias("ident"), "text")
-    groups = simhash.near_duplicate_groups(rows, doc_id="ident")
-    leaders = groups.filter("ident = component_id").select("ident").distinct()
-    return rows.drop("text").join(leaders, "ident").dropDuplicates(["ident"]).select("row.*")
+    key = ["unnamed", "id", "digest"]
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                       F.xxhash64("text").alias("digest"))
+    groups = simhash.near_duplicate_groups(rows.select(F.struct(*key).alias("ident"), F.col("row.text").alias("text")), doc_id="ident")
+    leaders = groups.filter("ident = component_id").select("ident.*").distinct()
+    # Plain columns as keys: the join's partitioning then serves the removal of repeated rows, so texts are shuffled once.
+    return rows.join(leaders, key).dropDuplicates(key).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
