@@ -48,6 +48,28 @@ def calendar_coverage(calendar: DataFrame, column: str = "date") -> DataFrame:
     )
 
 
+def order_coverage(orders: DataFrame, calendar: DataFrame, column: str = "date") -> DataFrame:
+    """``calendar_coverage`` beside the distinct orders whose date it covers, misses, or that have none.
+
+    Orders are counted per date before the calendar is joined, so the join moves dates.
+    """
+    dated = orders.groupBy("order_id").agg(F.min("order_date").alias("order_date"))
+    per_date = dated.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
+    days = calendar.select(F.col(column).alias("order_date"), F.lit(True).alias("covered"))
+
+    def total(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("orders"))), F.lit(0))
+
+    counted = per_date.join(days, "order_date", "left").agg(
+        total(F.col("covered")).alias("orders_covered"),
+        total(F.col("covered").isNull() & F.col("order_date").isNotNull()).alias("orders_outside"),
+        total(F.col("order_date").isNull()).alias("orders_undated"),
+    )
+    # Both sides are one row.
+    return calendar_coverage(calendar, column).withColumn("_one", F.lit(1)).join(
+        counted.withColumn("_one", F.lit(1)), "_one").drop("_one")
+
+
 def in_calendar(date_col: Column | str, start=DEFAULT_START, end=DEFAULT_END) -> Column:
     """Predicate equal to an inner join with ``dim_date(start, end)`` on ``date_col``."""
     d = F.col(date_col) if isinstance(date_col, str) else date_col

@@ -99,10 +99,13 @@ def sales_rollup_geography(fact, customers, geography, start=DEFAULT_START, end=
     """Revenue and distinct orders with subtotals along country > state > city and a total.
 
     An order belongs to one customer and so to one city, so summing the customers'
-    distinct orders at any rollup level counts distinct orders.
+    distinct orders at any rollup level counts distinct orders. Customers are summed per
+    city first: the rollup copies each of its rows once per level.
     """
-    j = _sales_by_place(fact, customers, geography, (), start, end)
-    rolled = j.rollup("country_name", "state_name", "city_name").agg(
+    places = ("country_name", "state_name", "city_name")
+    cities = _sales_by_place(fact, customers, geography, (), start, end).groupBy(*places).agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"))
+    rolled = cities.rollup(*places).agg(
         F.sum("revenue").alias("revenue"),
         F.sum("orders").cast("bigint").alias("orders"),
         F.grouping_id().alias("_gid"),
@@ -206,12 +209,20 @@ def sales_by_month(fact, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
 
 
 def sales_weekend_weekday(fact, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Weekend against weekday revenue, orders, lines and selling days per year."""
-    return _calendar_sales(fact, ("year", "is_weekend"), start, end).groupBy("year", "is_weekend").agg(
+    """Weekend against weekday revenue, orders, lines and selling days per year.
+
+    An order has one date, so the distinct orders of single days add up.
+    """
+    per_day = _calendar_sales(fact, (), start, end).groupBy("order_date").agg(
         F.sum("line_total").alias("revenue"),
         F.count_distinct("order_id").alias("orders"),
         F.count("order_item_id").alias("lines"),
-        F.count_distinct("order_date").alias("days_with_sales"),
+    )
+    return with_calendar(per_day, "order_date", ("year", "is_weekend"), start, end).groupBy("year", "is_weekend").agg(
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").alias("orders"),
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("days_with_sales"),
     )
 
 

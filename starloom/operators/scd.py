@@ -318,10 +318,10 @@ def reduce_per_batch(gated: DataFrame, batch_column: str = "insert_timestamp", k
 def replay_scd1(gated: DataFrame, batch_column: str = "insert_timestamp", keys=(KEY,)) -> DataFrame:
     """Type 1 dimension after applying every batch in order, computed in one pass.
 
-    Each key ends with its reduced row from the last batch in which it passed the gate,
+    Each key ends with its preferred row from the last batch in which it passed the gate,
     which is what the sequence of upserts leaves behind.
     """
-    return latest_per_key(reduce_per_batch(gated, batch_column, keys), keys=keys,
+    return latest_per_key(gated, keys=keys,
                           preference=(batch_column, *[c for c in PREFERENCE_ORDER if c != batch_column]))
 
 

@@ -150,7 +150,10 @@ def scd1_replay(spark, folder, until=None):
 
 
 def scd2_replay(spark, folder, null_safe=False, until=None, persist=True):
-    """The Type 2 history of applying every batch in order, in one pass (persisted)."""
+    """The Type 2 history of applying every batch in order, in one pass.
+
+    ``persist`` writes it below the checkpoint root first, which pays off where a job reads it more than once.
+    """
     rows = gated(spark, folder)
     if until is not None:
         rows = feed.rows_since(rows, "insert_timestamp", None, until)
@@ -189,14 +192,14 @@ def scd2_load_stats(spark, folder, null_safe=False):
 
 def scd2_current(spark, folder):
     """The active versions of the Type 2 history."""
-    return scd.current_versions(scd2_replay(spark, folder))
+    return scd.current_versions(scd2_replay(spark, folder, persist=False))
 
 
 def scd2_changed_rows(spark, folder, day="2024-07-02"):
     """Rows of the batch landing on ``day`` that differ from the history built before it."""
     start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
     before = start - dt.timedelta(microseconds=1)
-    history = scd2_replay(spark, folder, until=before)
+    history = scd2_replay(spark, folder, until=before, persist=False)
     day_rows = feed.rows_since(gated(spark, folder), "insert_timestamp", before, start + dt.timedelta(days=1)) \
         .filter(F.col("insert_timestamp") < F.lit(start + dt.timedelta(days=1)))
     return scd.changed_rows(history, scd.latest_per_key(day_rows))
@@ -204,7 +207,7 @@ def scd2_changed_rows(spark, folder, day="2024-07-02"):
 
 def scd2_expired_keys(spark, folder, since="2024-10-01 00:00:00"):
     """Customers with a version closed at or after ``since``."""
-    return scd.expired_keys(scd2_replay(spark, folder), since)
+    return scd.expired_keys(scd2_replay(spark, folder, persist=False), since)
 
 
 def scd2_successor_rows(spark, folder, since="2024-10-01 00:00:00"):
@@ -215,32 +218,32 @@ def scd2_successor_rows(spark, folder, since="2024-10-01 00:00:00"):
 
 def scd2_version_counts(spark, folder):
     """Total and current version counts of the Type 2 history."""
-    return scd.version_counts(scd2_replay(spark, folder))
+    return scd.version_counts(scd2_replay(spark, folder, persist=False))
 
 
 def scd2_first_rows(spark, folder, n=10):
     """The first versions by customer id and start time."""
-    return scd2_replay(spark, folder).orderBy("customer_id", "effective_from").limit(n)
+    return scd2_replay(spark, folder, persist=False).orderBy("customer_id", "effective_from").limit(n)
 
 
 def scd2_point_in_time(spark, folder, t="2024-07-01 00:00:00"):
     """The Type 2 dimension as it stood at moment ``t``."""
-    return scd.as_of(scd2_replay(spark, folder), t)
+    return scd.as_of(scd2_replay(spark, folder, persist=False), t)
 
 
 def scd2_change_log(spark, folder):
     """For each version after a customer's first, the tracked columns that changed."""
-    return scd.change_log(scd2_replay(spark, folder))
+    return scd.change_log(scd2_replay(spark, folder, persist=False))
 
 
 def scd2_key_profile(spark, folder):
     """Per customer of the Type 2 history: versions, arrivals and changes per tracked column."""
-    return scd.key_profile(scd2_replay(spark, folder), gated(spark, folder))
+    return scd.key_profile(scd2_replay(spark, folder, persist=False), gated(spark, folder))
 
 
 def scd2_city_moves(spark, folder):
     """Moves between cities recorded by the Type 2 history: versions, customers, first and last move."""
-    return scd.value_moves(scd2_replay(spark, folder), "city")
+    return scd.value_moves(scd2_replay(spark, folder, persist=False), "city")
 
 
 def scd2_interval_audit(spark, folder):

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date
+from starloom.operators.calendar import DEFAULT_END, DEFAULT_START, dim_date, order_coverage
 from starloom.operators.model import dim_customer_star, dim_geography, dim_product_star, fact_sales
 from starloom.sources.catalog import (
     check_identifier,
@@ -22,7 +22,7 @@ from starloom.sources.catalog import (
     register_external,
 )
 from starloom.session import scratch_dir
-from starloom.sources.tables import RETAIL_TABLES
+from starloom.sources.tables import RETAIL_TABLES, read_table
 
 
 def list_entries(spark: SparkSession, folder: str) -> list[str]:
@@ -139,3 +139,9 @@ def publish_star(spark: SparkSession, folder: str) -> DataFrame:
 def publish_snowflake(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the snowflake layer over a folder's tables into a fresh location; report its objects."""
     return publish_from_folder(spark, folder, "snowflake", scratch_dir(spark, "gold-snowflake"))
+
+
+def star_calendar_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star layer's calendar, read it back by name and count the orders that it covers and misses."""
+    publish_table(spark, dim_date(spark), "gold_star", "dim_date", scratch_dir(spark, "gold-calendar"))
+    return order_coverage(read_table(spark, folder, "order_headers"), spark.table("gold_star.dim_date"))

@@ -56,6 +56,7 @@ JOBS = {
     "order_payment_mismatch": retail.order_payment_mismatch,
     "sales_by_registration_year": retail.sales_by_registration_year,
     "star_build": warehouse.publish_star,
+    "calendar_coverage": warehouse.star_calendar_coverage,
     "snowflake_build": warehouse.publish_snowflake,
     "feed_standardize": customers.cleaned,
     "feed_quality_gate": customers.gated,
@@ -70,6 +71,7 @@ JOBS = {
     "scd1_full_load": customers.scd1_full_load,
     "scd2_full_load": customers.scd2_full_load,
     "scd1_incremental_load": _scd1_replay,
+    "scd1_replay": customers.scd1_replay,
     "scd1_load_stats_by_batch": customers.scd1_load_stats,
     "scd2_incremental_load": _scd2_replay,
     "scd2_incremental_null_safe": _scd2_replay_null_safe,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -44,6 +45,32 @@ def test_calendar(spark):
         date_spine(spark, "2025-01-02", "2025-01-01")
 
 
+def test_every_calendar_attribute(spark):
+    for row in dim_date(spark, "2023-12-30", "2028-03-01").collect():
+        d = row.date
+        weekend, month_end = d.isoweekday() > 5, (d + dt.timedelta(days=1)).day == 1
+        assert row.asDict() == {
+            "date": d, "year": d.year, "month": d.month, "month_name": d.strftime("%B"), "month_short": d.strftime("%b"),
+            "quarter": (d.month + 2) // 3, "day_of_week": d.isoweekday() % 7 + 1, "day_of_week_name": d.strftime("%A"),
+            "day_of_week_short": d.strftime("%a"), "day_of_month": d.day, "day_of_year": d.timetuple().tm_yday,
+            "week_of_year": d.isocalendar().week, "fiscal_year": d.year, "fiscal_quarter": (d.month + 2) // 3,
+            "is_weekend": weekend, "is_weekday": not weekend, "is_first_day_of_month": d.day == 1,
+            "is_last_day_of_month": month_end, "year_month": d.strftime("%Y-%m"),
+        }
+
+
+def test_reports_come_sorted(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    sales = [(r.year, -r.total_sales) for r in retail.sales_by_year_category(spark, folder).collect()]
+    places = [(r.country_name, r.fiscal_year) for r in retail.sales_by_country_fiscal_year(spark, folder).collect()]
+    assert sales == sorted(sales) and places == sorted(places)
+
+
+def test_weekend_report_does_not_copy_sales(spark, data_dir):
+    df = retail.sales_weekend_weekday(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Expand" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("job", [retail.sales_by_year_category, retail.sales_by_country_fiscal_year,
                                  retail.sales_rollup_geography, retail.product_pair_support])
 def test_report_plans_have_no_python_or_cartesian(spark, data_dir, job):
