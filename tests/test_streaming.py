@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import time
 
 import pytest
 
 from starloom.operators import scd
 from starloom.operators.feed import quality_gate, standardize
-from starloom.streaming.ingest import checkpoint_for, ingest_bronze, read_bronze
+from starloom.streaming.ingest import MALFORMED, checkpoint_for, ingest_bronze, read_bronze, rejects_for
 from starloom.streaming.loads import stream_quality, stream_scd2
 from tests.compare import assert_same_rows
 
@@ -82,6 +83,7 @@ def test_stream_quality_per_drop(spark, tmp_path):
     assert got[("drop_2.csv", "invalid_emails")] == 1
     assert got[("drop_2.csv", "null_registration_date")] == 1
 
+
 def test_late_file_is_ingested_once(spark, tmp_path):
     landing, table = str(tmp_path / "landing"), str(tmp_path / "bronze")
     _land(landing, FILES[2:])
@@ -91,3 +93,30 @@ def test_late_file_is_ingested_once(spark, tmp_path):
     assert ingest_bronze(spark, landing, table, arrival="file") == 1
     assert ingest_bronze(spark, landing, table, arrival="file") == 0
     assert read_bronze(spark, table).count() == 4
+
+
+def test_malformed_record_is_set_aside_and_blocks_nothing(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    # Deliberately broken for the test: a record of three fields between two sound ones.
+    broken = HEADER + "C7,di,di@x.io,oslo,01-Jan-2020,N/A\nC8,el,el@x.io\nC9,fy,fy@x.io,rome,01-Jan-2020,N/A\n"
+    _land(landing, [("broken.csv", FILES[0][1] - 60, broken), *FILES[:1]])
+    ingest_bronze(spark, landing, table, arrival="file")
+    assert ingest_bronze(spark, landing, table, arrival="file") == 0
+    assert sorted(r.customer_id for r in read_bronze(spark, table).collect()) == ["C1", "C2", "C7", "C9"]
+    rejected = spark.read.parquet(rejects_for(table)).collect()
+    assert [(r[MALFORMED], r.file_name) for r in rejected] == [("C8,el,el@x.io", "broken.csv")]
+
+
+def test_wrong_header_stops_ingestion(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    _land(landing, [("swapped.csv", FILES[0][1], FILES[0][2].replace("customer_id,first_name", "first_name,customer_id"))])
+    with pytest.raises(Exception, match="header"):
+        ingest_bronze(spark, landing, str(tmp_path / "bronze"), arrival="file")
+
+
+def test_arrival_is_the_time_of_processing_by_default(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    _land(landing, FILES[:1])
+    start = time.time()
+    ingest_bronze(spark, landing, table)
+    assert all(start - 1 <= r.insert_timestamp.timestamp() <= time.time() for r in read_bronze(spark, table).collect())
