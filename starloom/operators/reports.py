@@ -116,11 +116,15 @@ def sales_rollup_geography(fact, customers, geography, start=DEFAULT_START, end=
 
 
 def _product_sales(fact, products_star, periods, start, end, line_cols) -> DataFrame:
+    """Sales in the calendar with their product's names; without ``products_star`` the fact must carry them."""
+    if products_star is None:
+        names = ("category_name", "brand_name")
+        return with_calendar(fact.select("order_id", "order_date", *names, *line_cols), "order_date", periods, start, end)
     f = with_calendar(fact.select("order_id", "order_date", "product_id", *line_cols), "order_date", periods, start, end)
     return f.join(products_star.select("product_id", "product_name", "category_name", "brand_name"), "product_id")
 
 
-def sales_by_year_category(fact, products_star, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def sales_by_year_category(fact, products_star=None, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Star report by calendar year and category, sorted by year then revenue descending."""
     j = _product_sales(fact, products_star, ("year",), start, end,
                        ("order_item_id", "quantity", "line_total", "discount_amount"))
@@ -152,7 +156,7 @@ def category_revenue_growth(year_category: DataFrame) -> DataFrame:
     return out.select("year", "category_name", "revenue", "previous_revenue", growth.alias("growth"))
 
 
-def sales_by_brand_year(fact, products_star, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+def sales_by_brand_year(fact, products_star=None, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Revenue, discounts, units and distinct orders by brand name (as stored) and year."""
     j = _product_sales(fact, products_star, ("year",), start, end, ("quantity", "line_total", "discount_amount"))
     return j.groupBy("brand_name", "year").agg(

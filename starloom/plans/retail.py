@@ -40,6 +40,17 @@ def product_star(spark: SparkSession, folder: str) -> DataFrame:
                                   _t(spark, folder, "subcategories"), _t(spark, folder, "categories"))
 
 
+def fact_with_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact with the category and brand of each line's product.
+
+    Products join the lines before the headers do. The fact is then partitioned by order, so
+    counting distinct orders needs no further shuffle of lines.
+    """
+    names = ("category_name", "brand_name")
+    lines = _t(spark, folder, "order_lines").join(product_star(spark, folder).select("product_id", *names), "product_id")
+    return model.fact_sales(_t(spark, folder, "order_headers"), lines, line_columns=(*model.FACT_LINE_COLUMNS, *names))
+
+
 def _place_args(spark, folder):
     return fact(spark, folder), _t(spark, folder, "customers"), geography(spark, folder)
 
@@ -71,7 +82,7 @@ def sales_rollup_geography(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
 
 def sales_by_year_category(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     """Star report: orders, lines, units, revenue, discounts, mean line and date range by year and category."""
-    return reports.sales_by_year_category(fact(spark, folder), product_star(spark, folder), start, end)
+    return reports.sales_by_year_category(fact_with_products(spark, folder), start=start, end=end)
 
 
 def category_revenue_growth(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
@@ -81,7 +92,7 @@ def category_revenue_growth(spark, folder, start=DEFAULT_START, end=DEFAULT_END)
 
 def sales_by_brand_year(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
     """Revenue, discounts, units and distinct orders by brand name and year."""
-    return reports.sales_by_brand_year(fact(spark, folder), product_star(spark, folder), start, end)
+    return reports.sales_by_brand_year(fact_with_products(spark, folder), start=start, end=end)
 
 
 def top_products_by_category(spark, folder, n=5, start=DEFAULT_START, end=DEFAULT_END):

@@ -66,6 +66,18 @@ def test_reports_come_sorted(spark, data_dir):
     assert sales == sorted(sales) and places == sorted(places)
 
 
+@pytest.mark.parametrize("job", [retail.sales_by_year_category, retail.sales_by_brand_year])
+def test_product_reports_shuffle_lines_twice_at_most(spark, data_dir, job):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = job(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line]
+    assert shuffles and not [line for line in shuffles if "year" in line and "order_id" in line]
+
+
 def test_weekend_report_does_not_copy_sales(spark, data_dir):
     df = retail.sales_weekend_weekday(spark, os.path.join(data_dir, "sf0.001"))
     assert "Expand" not in df._jdf.queryExecution().executedPlan().toString()
