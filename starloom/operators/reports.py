@@ -313,3 +313,22 @@ def sales_by_registration_year(fact: DataFrame, customers: DataFrame) -> DataFra
             F.sum("revenue").alias("revenue"),
         )
     )
+
+
+def sales_by_version_city(fact: DataFrame, history: DataFrame) -> DataFrame:
+    """Revenue, distinct orders and lines by the city of the customer version valid when the order's day began (UTC).
+
+    Sales without a customer, a date or a version valid then drop out. An order has one
+    customer and one date, so the fact is reduced to those before the history is joined:
+    a customer with many orders and many versions meets them once per day.
+    """
+    per_day = fact.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).groupBy("customer_id", "order_date").agg(
+        F.sum("line_total").alias("revenue"),
+        F.count_distinct("order_id").alias("orders"),
+        F.count("order_item_id").alias("lines"),
+    )
+    day = F.timestamp_seconds(F.unix_date("order_date") * F.lit(86_400).cast("long"))
+    valid = (F.col("effective_from") <= day) & (F.col("effective_to").isNull() | (F.col("effective_to") > day))
+    versions = history.select("customer_id", "city", "effective_from", "effective_to")
+    return per_day.join(versions, "customer_id").filter(valid).groupBy("city").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders"), F.sum("lines").alias("lines"))

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audit, basket, model, reports
+from starloom.operators import audit, basket, feed, model, reports, scd
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START
 from starloom.operators.topk import preview
-from starloom.sources.tables import RETAIL_TABLES, read_table
+from starloom.sources.tables import RETAIL_TABLES, feed_bronze, read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -185,3 +185,9 @@ def product_pair_support(spark, folder, min_support=0.001, min_orders=2):
 def order_lines_preview(spark, folder, n=5):
     """Any ``n`` rows of the order lines."""
     return preview(_t(spark, folder, "order_lines"), n)
+
+
+def sales_by_customer_version_city(spark, folder):
+    """Revenue and orders by the city where customers lived when they ordered, from the retail feed's history."""
+    rows = feed.quality_gate(feed.standardize(feed_bronze(spark, folder, "retail_customer_feed")))
+    return reports.sales_by_version_city(fact(spark, folder), scd.replay_scd2(rows))

@@ -32,11 +32,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def feed_bronze(spark: SparkSession, folder: str) -> DataFrame:
+def feed_bronze(spark: SparkSession, folder: str, table: str = "customer_feed") -> DataFrame:
     """The customer change feed as a bronze table.
 
     Each delivered record keeps its six raw text columns; the time its drop landed
     becomes ``insert_timestamp``, the arrival stamp that bronze ingestion gives it.
     """
-    feed = read_table(spark, folder, "customer_feed")
+    feed = read_table(spark, folder, table)
     return feed.select(*FEED_RAW_COLUMNS, F.col("landed_at").alias("insert_timestamp"))

@@ -8,6 +8,7 @@ import os
 import pytest
 
 from starloom.operators.calendar import calendar_coverage, date_spine, dim_date
+from starloom.operators import reports
 from starloom.plans import retail
 from starloom.plans.warehouse import load_csv_directory
 
@@ -112,7 +113,7 @@ def test_star_and_snowflake_revenue_agree_without_orphans(spark):
     """Both reports sum the same lines when every key has its parent (made-up rows)."""
     from pyspark.sql import functions as F
 
-    from starloom.operators import model, reports
+    from starloom.operators import model
 
     headers = spark.createDataFrame(
         [(1, "A", "2024-03-01", "Completed", 10, 5.0), (2, "B", "2025-07-04", "Shipped", 11, 7.0)],
@@ -143,3 +144,20 @@ def test_star_and_snowflake_revenue_agree_without_orphans(spark):
 def test_per_category_top_k_limits_before_the_shuffle(spark, data_dir):
     df = retail.top_products_by_category(spark, os.path.join(data_dir, "sf0.001"))
     assert "WindowGroupLimit" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_sales_follow_the_customer_version_of_their_day(spark):
+    history = spark.sql("""SELECT * FROM VALUES
+        ('C1', 'rome', TIMESTAMP '2024-01-01 09:00:00', TIMESTAMP '2024-02-01 00:00:00'),
+        ('C1', 'oslo', TIMESTAMP '2024-02-01 00:00:00', NULL), ('C2', NULL, TIMESTAMP '2024-01-01 00:00:00', NULL)
+        AS t(customer_id, city, effective_from, effective_to)""")
+    fact = spark.sql("""SELECT * FROM VALUES (1, 'C1', DATE '2024-01-01', 10, 1.0D), (2, 'C1', DATE '2024-01-31', 11, 2.0D),
+        (2, 'C1', DATE '2024-01-31', NULL, 3.0D), (3, 'C1', DATE '2024-02-01', 12, 4.0D), (4, 'C2', DATE '2024-03-01', 13, NULL),
+        (5, NULL, DATE '2024-03-01', 14, 5.0D), (6, 'C2', NULL, 15, 6.0D), (7, 'C3', DATE '2024-03-01', 16, 7.0D)
+        AS t(order_id, customer_id, order_date, order_item_id, line_total)""")
+    got = {tuple(r) for r in reports.sales_by_version_city(fact, history).collect()}
+    assert got == {("rome", 5.0, 1, 1), ("oslo", 4.0, 1, 1), (None, None, 1, 1)}
+
+
+def test_sales_by_version_city_over_tables(spark, data_dir):
+    assert retail.sales_by_customer_version_city(spark, os.path.join(data_dir, "sf0.001")).count() > 1
