@@ -25,9 +25,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set each document's language from its text; drop documents without any."""
+    """Set each document's language from its text; drop documents without any.
+
+    Where no document tells its language there is nothing to learn from, and all with letters stay as they are.
+    """
+    samples = language_id.language_samples(docs)
+    if not samples:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), "text")
-    known = language_id.with_language(rows, language_id.language_samples(docs), keep=["row"])
+    known = language_id.with_language(rows, samples, keep=["row"])
     known = known.filter(F.col("lang_pred") != language_id.UNKNOWN)
     return known.select(*[F.col("lang_pred").alias(c) if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 

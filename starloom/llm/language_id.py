@@ -10,6 +10,7 @@ phrases wins.
 from __future__ import annotations
 
 import math
+import sys
 from collections import Counter
 from collections.abc import Iterator
 
@@ -23,7 +24,7 @@ from starloom.llm.common import draw, in_slices, worker_model
 UNKNOWN = "und"
 SAMPLE_DOCUMENTS = 40
 SAMPLE_CHARS = 160_000
-LEAST_SHARE = 0.01
+LEAST_CHARS = 2_000
 LETTERS = 60
 SEGMENT = 512
 BREAK = np.int32(1 << 30)
@@ -33,52 +34,62 @@ def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang"
                      documents: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS) -> dict[str, str]:
     """Sample text per language from documents whose language is known.
 
-    Languages with at least 1% of the labelled documents are learned, so there are at most
-    100. Each gives ``documents`` texts, picked by a hash of the text, and all languages
-    together ``chars`` characters, which bounds the model's size whatever the table holds.
+    Every language is learned, however rare. Each gives up to ``documents`` distinct texts,
+    picked by a hash of the text, and where it has fewer, longer parts of them. All languages
+    together give ``chars`` characters, or ``LEAST_CHARS`` each where that is more, so the
+    model's size depends on the number of languages and not on the number of documents.
+    The label ``und`` names no language.
     """
-    labelled = labelled.filter(F.col(text).rlike(r"\p{L}") & F.col(lang).isNotNull()).select(text, lang)
-    counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().withColumn(
-        "_all", F.sum("count").over(Window.partitionBy())).filter(F.col("count") >= LEAST_SHARE * F.col("_all")).collect()}
+    labelled = labelled.filter(F.col(text).rlike(r"\p{L}") & (F.col(lang) != UNKNOWN)).select(
+        F.col(lang).alias("lang"), F.col(text).alias("text"), draw("sample", text).alias("luck"))
+    counts = labelled.groupBy("lang").agg(F.approx_count_distinct("luck")).collect()
     if not counts:
         return {}
-    each = chars // len(counts) // documents
-    luck, chance = draw("sample", text), F.lit(0.0)
-    for name, n in counts.items():
-        chance = F.when(F.col(lang) == name, F.lit(4.0 * documents / n)).otherwise(chance)
-    picked = labelled.filter(luck < chance).select(lang, F.substring(text, 1, each).alias("part"), luck.alias("luck"))
-    first = Window.partitionBy(lang).orderBy("luck", "part")
-    rows = picked.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= documents).orderBy(lang, "nth").collect()
+    each = max(LEAST_CHARS, chars // len(counts))
+    limits = labelled.sparkSession.createDataFrame(
+        [(name, 4.0 * documents / n, each // min(n, documents)) for name, n in counts], "lang string, chance double, length int")
+    picked = labelled.join(F.broadcast(limits), "lang").filter("luck < chance")
+    # Copies of a text have the same luck and become one row before any rows are brought together.
+    picked = picked.groupBy("lang", "luck").agg(F.min(F.expr("substring(text, 1, length)")).alias("part"))
+    first = Window.partitionBy("lang").orderBy("luck")
+    rows = picked.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= documents).orderBy("lang", "nth").collect()
     samples: dict[str, list[str]] = {}
     for row in rows:
-        samples.setdefault(row[0], []).append(row["part"])
+        samples.setdefault(row["lang"], []).append(row["part"])
     return {name: "\n".join(parts) for name, parts in samples.items()}
 
 
 class _Parser:
-    """Suffix automata of all languages, as tables of transitions between states."""
+    """Suffix automata of all languages, as tables of transitions between states, each over its language's own letters."""
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [name for name, _ in samples]
-        letters = Counter(c for _, sample in samples for c in sample.lower() if c.isalpha() and ord(c) < 1 << 16)
+        letters = sorted({c for _, sample in samples for c in sample.lower() if c.isalpha()})
         # Code 0 is white space and all else that isn't a letter, 1 a letter that no sample has, 2 padding.
-        self.codes = np.array([1 if chr(c).isalpha() else 0 for c in range(1 << 16)], np.uint8)
-        for code, (letter, _) in enumerate(letters.most_common(LETTERS), 3):
-            self.codes[ord(letter)] = code
-        self.width = 3 + min(LETTERS, len(letters))
-        self.tables = [self._table(self.coded(sample)) for _, sample in samples]
+        self.codes = np.array([chr(c).isalpha() for c in range(sys.maxunicode + 1)], np.int32)
+        self.codes[[ord(letter) for letter in letters]] = np.arange(3, 3 + len(letters))
+        self.tables = [self._table(self.coded(sample), 3 + len(letters)) for _, sample in samples]
 
     def coded(self, text: str) -> np.ndarray:
         """Codes of a text's characters in lower case, each run of non-letters as one."""
         points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
-        codes = self.codes[np.minimum(points, (1 << 16) - 1)]
+        codes = self.codes[points]
         return codes[(codes > 0) | np.append(True, codes[:-1] > 0)] if len(codes) else codes
 
-    def _table(self, sample: np.ndarray) -> np.ndarray:
-        """The flat table: where each state goes on each code; BREAK is set where a new phrase starts."""
+    def _table(self, sample: np.ndarray, codes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The language's own code for each of the ``codes``, and the flat table: where each state goes on each own code.
+
+        Letters that the sample lacks have the own code 1. From the 61st on, its letters share codes. BREAK is
+        set where a new phrase starts.
+        """
+        own = np.ones(codes, np.int32)
+        own[[0, 2]] = 0, 2
+        letters = [code for code, _ in Counter(sample[sample > 2].tolist()).most_common()]
+        own[letters] = 3 + np.arange(len(letters)) % LETTERS
+        width = 3 + min(LETTERS, len(letters))
         follow: list[dict[int, int]] = [{}]
         link, depth, last = [-1], [0], 0
-        for code in sample.tolist():
+        for code in own[sample].tolist():
             new = len(follow)
             follow.append({})
             link.append(0)
@@ -101,28 +112,28 @@ class _Parser:
                 follow[at][code] = copy
                 at = link[at]
             link[old] = link[new] = copy
-        start = np.zeros(self.width, np.int32)
+        start = np.zeros(width, np.int32)
         start[list(follow[0])] = list(follow[0].values())
-        table = np.repeat((start * self.width | BREAK)[None], len(follow), 0)
+        table = np.repeat((start * width | BREAK)[None], len(follow), 0)
         for state, goes in enumerate(follow):
-            table[state, list(goes)] = np.array(list(goes.values()), np.int32) * self.width
-        table[:, 2] = np.arange(len(follow), dtype=np.int32) * self.width
-        return table.ravel()
+            table[state, list(goes)] = np.array(list(goes.values()), np.int32) * width
+        table[:, 2] = np.arange(len(follow), dtype=np.int32) * width
+        return own, table.ravel()
 
     def phrases(self, texts: list[str]) -> np.ndarray:
         """Phrases per text (rows) and language (columns); texts advance side by side in segments."""
         coded = [self.coded(t) for t in texts]
         parts = [max(1, math.ceil(len(c) / SEGMENT)) for c in coded]
-        padded = np.full(sum(parts) * SEGMENT, 2, np.uint8)
+        padded = np.full(sum(parts) * SEGMENT, 2, np.int32)
         starts = np.cumsum([0, *parts[:-1]])
         for at, codes in zip(starts, coded):
             padded[at * SEGMENT:at * SEGMENT + len(codes)] = codes
-        steps = np.ascontiguousarray(padded.reshape(-1, SEGMENT).T).astype(np.int32)
+        steps = np.ascontiguousarray(padded.reshape(-1, SEGMENT).T)
         found = []
-        for table in self.tables:
+        for own, table in self.tables:
             state, count = np.zeros(steps.shape[1], np.int32), np.ones(steps.shape[1], np.int32)
             for codes in steps:
-                state = table.take(state + codes)
+                state = table.take(state + own.take(codes))
                 count += state >> 30
                 state &= BREAK - 1
             found.append(np.add.reduceat(count, starts))
