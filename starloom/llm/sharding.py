@@ -18,7 +18,8 @@ from starloom.llm.common import draw, running_totals, saved
 # A link's documents move in up to so many parts, so that a link larger than a shard can be split.
 PARTS = 64
 
-# Rows of one shard and length class are sorted in one more part for so many rows, and those of a link for so many of its own.
+# Links of one shard and length class are sorted in one more part for so many rows in all, so a small link's rows stay side by
+# side. The rows of a large link are sorted in one more part for so many of its own.
 ROWS_PER_SPREAD = 20_000_000
 LINKED_PER_SPREAD = 1_000
 
@@ -44,7 +45,7 @@ def balanced_shards(rows: DataFrame, key: str, link: str, size: str, shards: int
 def _propagated(rows: DataFrame, size: str, shards: int, rounds: int, most: float) -> DataFrame:
     """The shard of every (link, part) after the rounds of label propagation."""
     units = rows.groupBy("_link", "_part").agg(F.sum(size).alias("_bytes"), F.count("*").alias("_n"))
-    crowd = F.least(F.floor(F.sum("_n") / LINKED_PER_SPREAD), F.lit(PARTS))
+    crowd = F.least(F.floor(F.sum("_n") / LINKED_PER_SPREAD), PARTS + F.floor(F.sum("_n") / ROWS_PER_SPREAD))
     length = F.ceil(F.log2(F.sum("_bytes") / F.sum("_n") + 1)).cast("int")
     members = units.groupBy("_link").agg((F.sum("_n") > 1).alias("_linked"), crowd.alias("_crowd"), length.alias("_length"))
     start = F.floor(draw("start", "_link", "_part") * shards).cast("int")
@@ -109,13 +110,14 @@ def _settled(placed: DataFrame, key: str, size: str, shards: int, n: int, total:
     shards' ends, fall between short documents.
     """
     side = F.when(F.pmod(F.xxhash64(F.lit("side"), "_link"), F.lit(2)) == 0, F.lit(-1)).otherwise(F.lit(1))
-    spread = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), F.lit(1 + n // ROWS_PER_SPREAD) + F.col("_crowd"))
-    placed = placed.withColumns({"_all": F.lit(0), "_class": side * (64 - F.col("_length")), "_spread": spread})
+    spread = F.pmod(F.xxhash64(F.lit("spread"), "_link"), F.lit(1 + n // ROWS_PER_SPREAD))
+    piece = F.pmod(F.xxhash64(F.lit("spread"), "_part", key), 1 + F.col("_crowd"))
+    placed = placed.withColumns({"_all": F.lit(0), "_class": side * (64 - F.col("_length")), "_spread": spread, "_piece": piece})
     order = ["_link", key, size]
-    placed = running_totals(placed, ["_all"], ["_at", "_class", "_spread"], order, {"_before": size, "_rank": None})
+    placed = running_totals(placed, ["_all"], ["_at", "_class", "_spread", "_piece"], order, {"_before": size, "_rank": None})
     middle = F.col("_before") + F.col(size) / 2
     shard = F.least(F.floor(middle * shards / F.lit(total)), F.lit(shards - 1)).cast("int")
     placed = placed.withColumn("shard", shard)
     firsts = placed.groupBy("shard").agg(F.min("_rank").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("_rank") - F.col("_first")).drop(
-        "_all", "_at", "_crowd", "_length", "_class", "_spread", "_before", "_rank", "_first")
+        "_all", "_at", "_crowd", "_length", "_class", "_spread", "_piece", "_before", "_rank", "_first")
