@@ -3,7 +3,8 @@
 A notice is aligned with a stretch of text as in patience diff: words that occur exactly once
 in both are anchors, the longest run of anchors in the same order on both sides is kept, and
 the gaps between them are aligned in the same way. The share of the notice's words that find
-a partner is its coverage, so reworded, wrapped or damaged notices are still recognised.
+a partner is its coverage, so reworded, wrapped or damaged notices are still recognised. The
+words that tell licenses apart, such as names and versions, must match all the same.
 """
 
 from __future__ import annotations
@@ -22,6 +23,13 @@ from starloom.llm.common import in_slices
 
 COVERAGE = 0.8
 
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met")
+_BSD_2 = (f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
+          "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
+          "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+
 # Notices that authors are asked to put in their files, or commonly do, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -36,15 +44,35 @@ NOTICES = [
                 "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("BSD-2-Clause OR BSD-3-Clause", _BSD),
+    ("BSD-2-Clause", _BSD_2),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", f"{_BSD_2} Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
+    ("0BSD", _ISC),
+    ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Released under the ISC License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 ]
 
+# Words that tell licenses apart, besides version numbers.
+TELLING = frozenset("apache mit isc bsd gnu lesser affero mozilla cc cc0 nc nd sa".split())
+
+# A line that names its license or an expression of several, as in "MIT OR Apache-2.0".
+_NAMED = r"\(*[\w.:-]*\w\+?\)*"
+_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAMED}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAMED})*)", re.IGNORECASE)
+
 _WORD = re.compile(r"\w+")
 Pair = tuple[int, int]
 
@@ -106,18 +134,29 @@ class Scanner:
     def _missing(self, words: list[str]) -> int:
         return len(words) - math.ceil(self.coverage * len(words))
 
+    @staticmethod
+    def _same_license(words: list[str], notice: list[str], pairs: list[Pair]) -> bool:
+        """Whether all telling words of the notice found a partner, and no others stand between the matched words."""
+        versions = {w for w in notice if w.isdigit() and w != "0"}
+        matched = {x for x, _ in pairs}
+        others = {words[x] for x in range(pairs[0][0], pairs[-1][0]) if x not in matched}
+        return (versions | TELLING & set(notice)) <= {notice[y] for _, y in pairs} and not others & TELLING and not (
+            versions and any(w.isdigit() and w != "0" for w in others))
+
     def __call__(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, first word and number of words of each notice, in order of the text."""
         lower = text.lower()
         present = {w for w in self.all_signs if w in lower}
-        if not present:
+        named = [(m[1], len(_WORD.findall(text[:m.start()].lower())), len(_WORD.findall(m[0].lower())))
+                 for m in _SPDX.finditer(text)] if "spdx-license-identifier" in lower else []
+        if not present and not named:
             return []
         words = _WORD.findall(lower)
         places: dict[str, list[int]] = {}
         for i, w in enumerate(words):
             if w in present:
                 places.setdefault(w, []).append(i)
-        found = []
+        found = [(n, 1.0, first, first + n, name) for name, first, n in named]
         for (name, notice), signs in zip(self.notices, self.signs):
             slack = 2 + len(notice) // 4
             tried = -1
@@ -126,11 +165,12 @@ class Scanner:
                     continue
                 first = max(0, start - slack)
                 tried = start + slack // 2
-                pairs = patience(words[first:start + len(notice) + 2 * slack], notice)
-                if len(pairs) >= self.coverage * len(notice):
-                    found.append((len(pairs) / len(notice), len(notice), first + pairs[0][0], first + pairs[-1][0] + 1, name))
+                stretch = words[first:start + len(notice) + 2 * slack]
+                pairs = patience(stretch, notice)
+                if len(pairs) >= self.coverage * len(notice) and self._same_license(stretch, notice, pairs):
+                    found.append((len(pairs), len(pairs) / len(notice), first + pairs[0][0], first + pairs[-1][0] + 1, name))
         chosen: list[tuple[str, float, int, int]] = []
-        for share, _, first, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
+        for _, share, first, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
             if all(end <= a or first >= a + n for _, _, a, n in chosen):
                 chosen.append((name, share, first, end - first))
         return sorted(chosen, key=lambda c: c[2])
@@ -141,7 +181,8 @@ def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """One row per license notice found in whole texts: ``license``, ``coverage``, ``first_word``, ``n_words``.
 
     A notice counts from ``coverage`` of its words on. Where several match the same words, the
-    best covered and then the longest wins. Words are counted from 0 over runs of letters,
+    one with the most matched words and then the best covered wins. ``SPDX-License-Identifier``
+    lines give the license that they name. Words are counted from 0 over runs of letters,
     digits and underscores. Documents without a notice, with a null text among them, give no
     row; repeated rows give repeated results.
     """
