@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starloom.llm.common import ROWS_PER_CELL, in_slices, running_totals, saved, worker_model
 
@@ -172,3 +173,47 @@ def pack_pieces(pieces: DataFrame, key: list[str], length: str = "length", windo
     return ranked.join(F.broadcast(table), fits).select(
         *pieces.columns, (F.col("_first") + F.floor(nth / F.col("_copies"))).alias("sequence_id"),
         (F.col("_offset") + (nth % F.col("_copies")) * F.col(length)).alias("offset"))
+
+
+def pack_in_place(pieces: DataFrame, length: str = "length", window: int = 2048, at_once: int = 8192) -> DataFrame:
+    """Like :func:`pack_pieces`, for wide pieces: each task packs its own, so that none are moved.
+
+    Windows are filled from ``at_once`` pieces at a time, which bounds a task's memory; the last one or two windows of
+    each such lot may stay partly empty. Sequence ids are unique, with gaps between tasks.
+    """
+    pieces = pieces.drop("sequence_id", "offset")
+
+    def placed(lot: list[pa.RecordBatch], first: int) -> tuple[pa.RecordBatch, int]:
+        table = pa.Table.from_batches(lot).combine_chunks()
+        sizes = table.column(length).to_numpy()
+        order = np.argsort(sizes, kind="stable")
+        waiting = dict(zip(*(x.tolist() for x in np.unique(sizes[order], return_index=True))))
+        sequence, offset = np.zeros((2, len(sizes)), np.int64)
+        for chosen, times in fill_windows(Counter(sizes.tolist()), window):
+            start = 0
+            for n, copies in chosen.items():
+                nth = np.arange(copies * times)
+                rows = order[waiting[n]:waiting[n] + len(nth)]
+                sequence[rows], offset[rows] = first + nth // copies, start + nth % copies * n
+                waiting[n] += len(nth)
+                start += n * copies
+            first += times
+        table = table.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
+        return table.to_batches()[0], first
+
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lot, rows, first = [], 0, 0
+        for part in in_slices(batches, at_once):
+            if rows + part.num_rows > at_once:
+                batch, first = placed(lot, first)
+                yield batch
+                lot, rows = [], 0
+            lot.append(part)
+            rows += part.num_rows
+        if rows:
+            yield placed(lot, first)[0]
+
+    schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
+    # A task fills fewer than 2^33 windows.
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return pieces.mapInArrow(packed, schema).withColumn("sequence_id", first_id + F.col("sequence_id"))

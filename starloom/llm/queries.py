@@ -10,7 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import archive, digest, language_id, language_model, licenses, mixing, packing, quality, sharding, simhash
+from starloom.llm import (
+    alignment,
+    archive,
+    digest,
+    language_id,
+    language_model,
+    licenses,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    sharding,
+    simhash,
+)
 from starloom.llm.common import fold
 from starloom.sources.tables import read_table
 
@@ -83,3 +96,15 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score_documents(docs, "_train")
     held_out = F.coalesce(fold("doc_id", 7), F.lit(0)) == 2
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and a sentence-piece vocabulary meet in every document."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    byte_level, pieces = (os.path.join(tokenizers, name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return alignment.aligned_documents(read_table(spark, folder, "documents"), byte_level, pieces)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth embedding among all others."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
