@@ -65,7 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Token ids of all documents, placed in sequences of 2048 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     # The workers have run the stages before and still hold their memory, so they remember fewer words here.
-    return packing.pack_pieces(packing.token_pieces(docs, tokenizer, known_words=300_000), ["doc_id", "start"])
+    return packing.pack_in_place(packing.token_pieces(docs, tokenizer, known_words=300_000))
 
 
 STAGES = [
