@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.calendar import DEFAULT_END, DEFAULT_START
+
 # The foreign keys of the retail model: (child table, column, parent table, parent key).
 RETAIL_FOREIGN_KEYS = (
     ("order_lines", "order_id", "order_headers", "order_id"),
@@ -150,3 +152,38 @@ def order_payment_mismatch(order_headers: DataFrame, payments: DataFrame) -> Dat
     )
     return j.select("order_id", "payment_id", "payment_status", issue.alias("issue")).filter(F.col("issue").isNotNull())
 
+
+
+def sales_report_reconciliation(order_lines: DataFrame, order_headers: DataFrame, customers: DataFrame, geography: DataFrame,
+                                products_star: DataFrame, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """What becomes of every order line in the reports by country and year and by year and category.
+
+    Per ``report`` a line has one ``outcome``, the first that applies: ``no_order``, ``no_date``, ``outside_calendar``, then
+    ``no_customer`` and ``no_place`` or else ``no_product``, and ``reported``. The outcome ``multiplied`` holds what a report counts
+    again because header or customer rows repeat; rows of one order or customer are taken as copies. ``lines`` are
+    rows and ``revenue`` sums their ``line_total``.
+
+    Lines are first summed per order and product, so the joins move orders, not lines.
+    """
+    sums = order_lines.groupBy("order_id", "product_id").agg(F.count("*").alias("lines"), F.sum("line_total").alias("revenue"))
+    orders = order_headers.groupBy("order_id").agg(
+        F.count("*").alias("header_rows"), F.max("order_date").alias("order_date"), F.max("customer_id").alias("customer_id"))
+    places = geography.select("city_id", F.lit(True).alias("placed"))
+    buyers = customers.groupBy("customer_id").agg(F.count("*").alias("customer_rows"), F.max("city_id").alias("city_id"))
+    buyers = buyers.join(places, "city_id", "left").drop("city_id")
+    sold = products_star.select("product_id", F.lit(True).alias("known_product"))
+    rows = sums.join(orders, "order_id", "left").join(buyers, "customer_id", "left").join(sold, "product_id", "left")
+
+    dated = (F.when(F.col("header_rows").isNull(), "no_order").when(F.col("order_date").isNull(), "no_date")
+             .when(~F.col("order_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")), "outside_calendar"))
+    by_country = dated.when(F.col("customer_rows").isNull(), "no_customer").when(F.col("placed").isNull(), "no_place").otherwise("reported")
+    by_category = dated.when(F.col("known_product").isNull(), "no_product").otherwise("reported")
+    found = [entry for report, outcome, times in (
+        ("country_year", by_country, F.col("header_rows") * F.col("customer_rows")), ("year_category", by_category, F.col("header_rows")))
+        for entry in (
+            F.struct(F.lit(report).alias("report"), outcome.alias("outcome"), F.lit(1).cast("long").alias("times")),
+            F.struct(F.lit(report).alias("report"), F.lit("multiplied").alias("outcome"),
+                     F.when(outcome == "reported", times - 1).otherwise(0).alias("times")))]
+    each = rows.select("lines", "revenue", F.inline(F.array(*found))).filter("times > 0")
+    return each.groupBy("report", "outcome").agg(F.sum(F.col("lines") * F.col("times")).alias("lines"),
+                                                 F.sum(F.col("revenue") * F.col("times")).alias("revenue"))

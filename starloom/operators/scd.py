@@ -307,6 +307,23 @@ def interval_audit(history: DataFrame, keys=(KEY,)) -> DataFrame:
     return key_problems.unionByName(version_problems)
 
 
+def history_by_update_time(gated: DataFrame, keys=(KEY,), tracked=("first_name", "email", "city", "registration_date")) -> DataFrame:
+    """Each key's versions by the source's own update times, so that late records take their true place.
+
+    Of rows with equal key and ``last_updated_ts`` the preferred one counts: latest arrival, then greatest values.
+    A row opens a version unless all ``tracked`` values equal those of the row before it (NULL equals NULL).
+    ``valid_from`` is its update time and ``valid_to`` the next version's, or NULL. Rows without an update time
+    have no place in time and are left out.
+    """
+    rows = gated.filter(F.col("last_updated_ts").isNotNull())
+    rows = latest_per_key(rows, (*keys, "last_updated_ts"), ("insert_timestamp", "email", "city", "first_name", "registration_date"))
+    w = Window.partitionBy(*keys).orderBy("last_updated_ts")
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.lag(c).over(w)) for c in tracked])
+    first = F.lag("last_updated_ts").over(w).isNull()
+    opening = rows.withColumn("_opens", first | ~same).filter("_opens")
+    return opening.select(*keys, *tracked, F.col("last_updated_ts").alias("valid_from"), F.lead("last_updated_ts").over(w).alias("valid_to"))
+
+
 # ----------------------------------------------------------------------------- replay
 
 

@@ -22,7 +22,7 @@ from starloom.operators import feed, graph, scd
 from starloom.plans import scd as runs
 from starloom.session import scratch_dir
 from starloom.sources.tables import feed_bronze, read_table
-from starloom.sources.versioned import VersionedTable
+from starloom.sources.versioned import HistoryTable, VersionedTable
 
 # Clock of the whole-feed quality report and of the Type 2 first load.
 REPORT_CLOCK = "2025-01-01 00:00:00"
@@ -109,7 +109,7 @@ def scd1_full_load(spark, folder, at=REPORT_CLOCK):
 
 def scd2_full_load(spark, folder, at=REPORT_CLOCK):
     """All of bronze as one batch into a new Type 2 dimension at ``at``."""
-    table = VersionedTable(spark, scratch_dir(spark, "scd2"))
+    table = HistoryTable(spark, scratch_dir(spark, "scd2"))
     runs.full_load_scd2(bronze(spark, folder), table, at)
     return table.read()
 
@@ -126,7 +126,7 @@ def scd1_by_runs(spark, folder) -> DataFrame:
 
 def scd2_by_runs(spark, folder, null_safe=False) -> DataFrame:
     """The Type 2 history after one scheduled run per bronze batch."""
-    table = VersionedTable(spark, scratch_dir(spark, "scd2"), keep=2)
+    table = HistoryTable(spark, scratch_dir(spark, "scd2"), keep=2)
     runs.apply_batches(bronze(spark, folder), table, "scd2", null_safe=null_safe)
     return table.read()
 
@@ -251,6 +251,11 @@ def scd2_interval_audit(spark, folder):
     return scd.interval_audit(scd2_replay(spark, folder))
 
 
+def history_by_update_time(spark, folder):
+    """Each customer's versions by the source's own update times."""
+    return scd.history_by_update_time(gated(spark, folder))
+
+
 def scd2_by_runs_null_safe(spark, folder) -> DataFrame:
     """The Type 2 history after one run per batch, with null-safe change detection."""
     return scd2_by_runs(spark, folder, null_safe=True)

@@ -191,3 +191,10 @@ def sales_by_customer_version_city(spark, folder):
     """Revenue and orders by the city where customers lived when they ordered, from the retail feed's history."""
     rows = feed.quality_gate(feed.standardize(feed_bronze(spark, folder, "retail_customer_feed")))
     return reports.sales_by_version_city(fact(spark, folder), scd.replay_scd2(rows))
+
+
+def sales_report_reconciliation(spark, folder):
+    """Every order line accounted for in both gold sales reports."""
+    return audit.sales_report_reconciliation(
+        _t(spark, folder, "order_lines"), _t(spark, folder, "order_headers"), _t(spark, folder, "customers"),
+        geography(spark, folder), product_star(spark, folder))

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from starloom.operators import scd
-from starloom.plans import customers, retail, warehouse
+from starloom.plans import customers, monthly_fact, retail, warehouse
 from tests.compare import SQL_DIR, assert_same_rows, oracle_rows, spark_rows
 
 
@@ -86,6 +86,9 @@ JOBS = {
     "scd2_hot_key_profile": customers.scd2_key_profile,
     "scd2_city_moves": customers.scd2_city_moves,
     "scd2_changed_rows": customers.scd2_changed_rows,
+    "customer_history_by_update_time": customers.history_by_update_time,
+    "sales_report_reconciliation": retail.sales_report_reconciliation,
+    "fact_sales_incremental_load": monthly_fact.fact_by_months,
 }
 
 SCALES = os.environ.get("STARLOOM_ORACLE_SCALES", "sf0.01,odd").split(",")
