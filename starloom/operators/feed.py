@@ -212,8 +212,8 @@ def quality_metrics(cleaned: DataFrame, at=None, by: tuple[str, ...] = (), at_co
     )
     return totals.select(
         *by,
-        *[F.col(m).cast("bigint").alias(m) for m in QUALITY_METRICS if m != "rows_rejected"],
-        (F.col("rows_read") - F.col("rows_kept")).cast("bigint").alias("rows_rejected"),
+        *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in QUALITY_METRICS if m != "rows_rejected"],
+        F.coalesce(F.col("rows_read") - F.col("rows_kept"), F.lit(0)).cast("bigint").alias("rows_rejected"),
     )
 
 

@@ -261,15 +261,11 @@ def scd2_by_runs_null_safe(spark, folder) -> DataFrame:
     return scd2_by_runs(spark, folder, null_safe=True)
 
 
-def scd2_timed_merge_day(spark, folder, day="2024-07-02"):
-    """The batch landing on ``day`` merged with the two-step timed merge into the history before it."""
-    start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
-    end = start + dt.timedelta(days=1)
-    history = scd2_replay(spark, folder, until=start - dt.timedelta(microseconds=1))
-    day_rows = gated(spark, folder).filter(
-        (F.col("insert_timestamp") >= F.lit(start)) & (F.col("insert_timestamp") < F.lit(end))
-    )
-    times = feed.collected_times(day_rows.agg(F.max("insert_timestamp").alias("insert_timestamp")))
-    if not times:
-        return history
-    return scd.scd2_timed_merge(history, scd.latest_per_key(day_rows), times[0])
+def scd2_timed_merges(spark, folder):
+    """The Type 2 history after merging every batch in order with the two-step timed merge, each at its arrival."""
+    rows, table = gated(spark, folder), VersionedTable(spark, scratch_dir(spark, "scd2-timed"), keep=2)
+    for number, arrival in enumerate(runs.batch_times(rows)):
+        batch = scd.latest_per_key(rows.filter(F.col("insert_timestamp") == F.lit(arrival)))
+        merged = scd.scd2_timed_merge(table.read(number - 1), batch, arrival) if number else scd.open_versions(batch, arrival)
+        table.write(merged, number)
+    return table.read()

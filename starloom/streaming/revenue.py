@@ -3,14 +3,13 @@
 ``stream_daily_revenue`` keeps exact results: each micro-batch of lines is joined to
 the order headers (a stream-static join) and folded into a per-day result table.
 Distinct orders stay exact across micro-batches through a table of the (day, order)
-pairs already counted, partitioned by day: a micro-batch lists the days it touches
-(a set bounded by the calendar, not by the data) and its anti-join reads only those
-day partitions. Result versions are committed under the micro-batch id, which makes
+pairs already counted, written in order of days: a micro-batch lists the days it touches
+(a set bounded by the calendar, not by the data) and its anti-join skips the others. Result versions are committed under the micro-batch id, which makes
 replays idempotent.
 
 ``stream_daily_revenue_watermarked`` is the event-time variant: an aggregation into
-one-day windows with a watermark, emitted in append mode once a day can no longer
-change, and dropping lines that arrive after the watermark has passed their day.
+one-day windows with a watermark, whose changed days replace the stored ones in every
+micro-batch. Lines that arrive after the watermark has passed their day are dropped.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starloom.operators.scd import scd1_merge
 from starloom.sources.versioned import VersionedTable
 from starloom.streaming.ingest import ANY_AGE, check_sink
 
@@ -76,19 +76,22 @@ def stream_daily_revenue(spark: SparkSession, lines_landing: str, lines_schema:
     check_sink(spark, result.root, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = _with_dates(batch, headers)
+        dated = _with_dates(batch, headers).persist()
         previous = result.latest(before=batch_id)
         old = None if previous is None else result.read(previous)
         seen = None
         if previous is not None:
             days = [r[0] for r in dated.select("order_date").distinct().collect()]
-            seen = spark.read.parquet(seen_root).filter(
+            kind = headers.schema["order_id"].dataType.simpleString()
+            seen = spark.read.schema(f"order_date date, order_id {kind}, batch bigint").parquet(seen_root).filter(
                 (F.col("batch") <= F.lit(previous)) & F.col("order_date").isin(days)
             ).select("order_date", "order_id")
         new_result, fresh = fold_daily_revenue(old, seen, dated)
-        fresh.withColumn("batch", F.lit(batch_id)).write.mode("overwrite").partitionBy("batch", "order_date") \
-            .option("partitionOverwriteMode", "dynamic").parquet(seen_root)
+        # In order of days, so that later batches skip the row groups of days they don't touch.
+        ordered = fresh.select("order_date", "order_id").repartitionByRange("order_date").sortWithinPartitions("order_date")
+        ordered.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
         result.write(new_result, batch_id)
+        dated.unpersist()
 
     stream = read_parquet_stream(spark, lines_landing, lines_schema, files_per_trigger)
     query = (
@@ -102,14 +105,16 @@ def stream_daily_revenue(spark: SparkSession, lines_landing: str, lines_schema:
 
 
 def stream_daily_revenue_watermarked(spark: SparkSession, lines_landing: str, lines_schema: StructType,
-                                     headers: DataFrame, sink: str, checkpoint: str, delay: str = "7 days",
-                                     files_per_trigger: int = 1) -> DataFrame:
+                                     headers: DataFrame, result_root: str, checkpoint: str, delay: str = "7 days",
+                                     files_per_trigger: int = 1) -> VersionedTable:
     """Per-day revenue, lines and approximate distinct orders with an event-time watermark.
 
-    The event time is the order date. A line whose day lies further behind the latest
-    day seen than ``delay`` is dropped once the watermark has passed it; each day is
-    written once, when it closes. Returns the rows written so far.
+    The event time is the order date. A line whose day lies further behind the latest day seen than ``delay`` is
+    dropped once the watermark has passed it. Each micro-batch replaces the days it changed, so days that are
+    still open are in the result too; Spark's state store keeps only these.
     """
+    result = VersionedTable(spark, result_root)
+    check_sink(spark, result.root, checkpoint)
     lines = read_parquet_stream(spark, lines_landing, lines_schema, files_per_trigger)
     dated = _with_dates(lines, headers).withColumn("event_time", F.col("order_date").cast("timestamp"))
     daily = (
@@ -122,12 +127,17 @@ def stream_daily_revenue_watermarked(spark: SparkSession, lines_landing: str, li
         )
         .select(F.to_date(F.col("day.start")).alias("order_date"), "revenue", "lines", "approx_orders")
     )
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        previous = result.latest(before=batch_id)
+        result.write(changed if previous is None else scd1_merge(result.read(previous), changed, ("order_date",)), batch_id)
+
     query = (
-        daily.writeStream.format("parquet")
-        .outputMode("append")
+        daily.writeStream.foreachBatch(handle)
+        .outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start(sink)
+        .start()
     )
     query.awaitTermination()
-    return spark.read.parquet(sink)
+    return result
