@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.common import in_slices
@@ -27,6 +27,7 @@ RANGES = 20_000
 
 # Mean difference per bucket between unrelated texts, from which on two digests count as wholly unlike.
 UNLIKE = 1.0
+LAST_PLACE = -(1 << 63)
 
 
 def digest(text: bytes) -> np.ndarray:
@@ -52,14 +53,14 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(max(0.0, 1.0 - buckets - length))
 
 
-def _range_bounds(docs: DataFrame, doc_id: str) -> np.ndarray:
-    """Ids that cut the documents into ranges of similar size, ascending, the largest included."""
-    n, largest = docs.agg(F.count(doc_id), F.max(doc_id)).first()
+def _range_bounds(docs: DataFrame, place: Column) -> np.ndarray:
+    """Places that cut the documents into ranges of similar size, ascending, the largest included."""
+    n, largest = docs.agg(F.count(place), F.max(place)).first()
     if not n:
         return np.array([0])
     ranges = 1 + n // max(LEAST_RANGE, n // RANGES)
     shares = [k / ranges for k in range(1, ranges)] or [0.5]
-    cuts = docs.agg(F.percentile_approx(doc_id, shares, max(10_000, 10 * ranges))).first()[0]
+    cuts = docs.agg(F.percentile_approx(place, shares, max(10_000, 10 * ranges))).first()[0]
     return np.unique([*cuts, largest])
 
 
@@ -75,19 +76,19 @@ def edit_robustness(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     other in order of their texts. A null text counts as empty. An empty table gives no rows.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
-    bounds = _range_bounds(docs, doc_id)
+    # Null ids take the place below all others, so that ids stay whole numbers in every batch.
+    bounds = _range_bounds(docs, F.coalesce(F.col(doc_id).cast("long"), F.lit(LAST_PLACE)))
     last = len(bounds) - 1
 
     @F.pandas_udf("array<int>")
-    def ranges(ids: pd.Series) -> pd.Series:
-        # A range starts with its largest id. That document also closes the range before, marked by -1 - range.
-        known = ids.notna().to_numpy()
-        found = np.where(known, np.searchsorted(bounds, ids.fillna(0).astype("int64")), 0)
-        first = known & (bounds[found] == ids.fillna(0).to_numpy())
+    def ranges(places: pd.Series) -> pd.Series:
+        # A range starts with its largest place. That document also closes the range before, marked by -1 - range.
+        found = np.searchsorted(bounds, places.to_numpy())
+        first = bounds[found] == places.to_numpy()
         before = np.where(found == last, 0, found + 1)
         return pd.Series([[r, -1 - b] if f else [r] for r, b, f in zip(found.tolist(), before.tolist(), first.tolist())])
 
-    spread = rows.withColumn("_range", F.explode(ranges("id"))).withColumn("closes", F.col("_range") < 0)
+    spread = rows.withColumn("_range", F.explode(ranges(F.coalesce("id", F.lit(LAST_PLACE))))).withColumn("closes", F.col("_range") < 0)
     spread = spread.withColumn("range", F.when(F.col("closes"), -1 - F.col("_range")).otherwise(F.col("_range"))).drop("_range")
     order = [F.col("range"), F.col("closes"), F.col("id").desc_nulls_last(), F.col("text")]
     ordered = spread.repartition("range").sortWithinPartitions(*order).select("id", "text", "range", "closes")
