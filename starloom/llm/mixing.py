@@ -5,7 +5,12 @@ size says how often each of its documents should occur: the whole part is alloca
 certain copies, and the rest is the chance of one more copy. Which documents get that copy
 is decided by Pareto order sampling: each draws a uniform number, and the documents with
 the smallest odds of that number over their inclusion odds are taken until the source has
-its words. The sample's size is thereby fixed, and a rerun takes the same documents.
+its words. The sample's size is thereby fixed, and a rerun takes the same documents. Within
+a source, inclusion odds are proportional to length, so full documents are repeated rather
+than fragments.
+
+A source's whole sample follows from a few numbers: the last rank taken, and the last ranks
+that changed sides to level out the rest. Documents are therefore decided where they lie.
 """
 
 from __future__ import annotations
@@ -16,6 +21,8 @@ from pyspark.sql import functions as F
 from starloom.llm.common import ROWS_PER_CELL, WORD, draw, running_totals, saved
 
 MAX_COPIES = 3
+STEPS = 4
+RESULTS = ("source_size", "target", "copies")
 
 
 def words(text: str | Column) -> Column:
@@ -43,51 +50,94 @@ def source_targets(sizes: DataFrame, max_copies: int = MAX_COPIES) -> DataFrame:
     return ranked.withColumn("target", target).drop("_full_at", "_taken_up", "_weights", "_level")
 
 
+def copy_limits(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", size: str = "size",
+                weights: tuple[int, ...] = (1, 2, 3), max_copies: int = MAX_COPIES, seed: str = "mix") -> DataFrame:
+    """One row per source that says how often each of its documents occurs in the mix.
+
+    It holds the source's size and target, the copies that all its documents get, and per
+    step a gap in words with the last rank that changes sides to fill it. The first step
+    takes the sample; the others level out what its last document took too much or too
+    little. Only ids, sources and sizes are read, and rows equal in these are one.
+    """
+    rank = _rank(seed, F.col(doc_id), F.col(size))
+    rows = docs.groupBy(F.col(source).alias("_source"), F.col(size).alias("_size"), rank.alias("_rank")).agg(F.count("*").alias("_rows"))
+    rows = saved(rows.withColumn("_words", F.col("_size") * F.col("_rows")), "mix-ranks")
+    sizes = rows.groupBy("_source").agg(F.sum("_words").alias("source_size"), F.count("*").alias("_docs"),
+                                        F.exp(F.avg(F.when(F.col("_size") > 0, F.ln("_size")))).alias("_typical"))
+    turn = F.row_number().over(Window.orderBy(F.col("_source").asc_nulls_last())) - 1
+    sizes = sizes.withColumn("_order", turn).withColumn(
+        "weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("_order") % len(weights) + 1).cast("int")))
+    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    limits = saved(source_targets(sizes, max_copies).withColumn("_whole", F.floor(share)).withColumn(
+        "_gap0", (share - F.col("_whole")) * F.col("source_size")), "mix-limits")
+    # Cells follow the ranks, and about as many documents fall into each whatever their usual size.
+    spread = 1 - 1 / (1 + F.col("_rank") * F.col("_typical"))
+    cell = F.floor(spread * (16 + F.floor(F.col("_docs") / ROWS_PER_CELL)))
+    for step in range(STEPS):
+        ranked = _joined(rows.filter("_size > 0"), limits, "_source").withColumn("_cell", cell).withColumn("_extra", _extra(step, "_size", "_rank"))
+        if step:
+            taken = ranked.groupBy("_order").agg(F.sum(F.col("_words") * F.col("_extra")).alias("_taken"))
+            gap = F.col("_gap0") - F.coalesce("_taken", F.lit(0))
+            limits = saved(limits.join(taken, "_order", "left").withColumn(f"_gap{step}", gap).drop("_taken"), "mix-limits")
+            ranked = _joined(ranked.select(*rows.columns, "_cell", "_extra"), limits, "_source")
+        movable = ranked.filter(_may_move(step, "_size", F.col("_extra"))).select("_order", "_cell", "_rank", "_size", "_words", f"_gap{step}")
+        moved = running_totals(movable, ["_order"], ["_cell"], ["_rank", "_size"], {"_before": "_words"})
+        last = moved.filter(F.col("_before") + F.col("_words") / 2 <= F.abs(f"_gap{step}")).groupBy("_order").agg(F.max("_rank").alias(f"_last{step}"))
+        limits = saved(limits.join(last, "_order", "left"), "mix-limits")
+    return limits
+
+
+def with_copies(docs: DataFrame, limits: DataFrame, doc_id: str = "doc_id", source: str = "source", size: str = "size",
+                seed: str = "mix") -> DataFrame:
+    """``docs`` with ``source_size``, ``target`` and ``copies``, by the ``copy_limits`` of the same rows and seed.
+
+    Each row is decided on its own, so long texts among its columns stay where they are.
+    """
+    rows = docs.drop(*RESULTS)
+    ranked = _joined(rows.withColumn("_rank", _rank(seed, F.col(doc_id), F.col(size))), limits, source)
+    return ranked.select(*rows.columns, "source_size", "target", (F.col("_whole") + _extra(STEPS, size, "_rank")).alias("copies"))
+
+
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", source: str = "source", size: str = "size",
                 weights: tuple[int, ...] = (1, 2, 3), max_copies: int = MAX_COPIES, seed: str = "mix") -> DataFrame:
     """One row per document with ``source_size``, its source's ``target`` and its number of ``copies``.
 
     Sources in order of their names' code points, null last, get ``weights`` in turn.
     ``docs`` needs the three named columns, with ``size`` a count; other columns ride along
-    (those named like a result are replaced). Documents with equal or null ids are told
-    apart by their other columns only as far as they differ: equal rows may swap places,
-    which leaves the result the same. An empty table gives an empty result.
+    (those named like a result are replaced). Rows with equal source, id (or none) and size
+    get equally many copies. Documents without words get only the copies that all of their
+    source get. An empty table gives an empty result.
     """
-    results = ["source_size", "target", "copies"]
-    rows = saved(docs.drop(*results).withColumn("_u", draw(seed, doc_id, size)), "mix")
-    sizes = rows.groupBy(source).agg(F.sum(size).alias("source_size"), F.count("*").alias("_docs"))
-    turn = F.row_number().over(Window.orderBy(F.col(source).asc_nulls_last())) - 1
-    sizes = sizes.withColumn("_order", turn).withColumn(
-        "weight", F.element_at(F.array(*map(F.lit, weights)), (F.col("_order") % len(weights) + 1).cast("int")))
-    share = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    plan = source_targets(sizes, max_copies).withColumn("_share", share).select(
-        F.col(source).alias("_source"), "_order", "_docs", "source_size", "target",
-        F.floor("_share").alias("_whole"), (F.col("_share") - F.floor("_share")).alias("_chance"))
-    odds = (F.col("_u") / (1 - F.col("_u"))) / (F.col("_chance") / (1 - F.col("_chance")))
-    rank = F.when(F.col("_chance") > 0, odds / (1 + odds)).otherwise(F.col("_u"))
-    cells = F.lit(16) + F.floor(F.col("_docs") / ROWS_PER_CELL)
-    ranked = rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).withColumn("_rank", rank).withColumn(
-        "_cell", F.floor(F.col("_u") * cells)).withColumn("_wanted", F.col("_chance") * F.col("source_size"))
-    order = ["_rank", doc_id, size]
-    ranked = running_totals(ranked, ["_order"], ["_cell"], order, {"_before": size})
-    picked = ranked.withColumn("_extra", (F.col("_before") + F.col(size) / 2 <= F.col("_wanted")).cast("int"))
-    return _settled(picked, size, order).select(
-        *rows.drop("_u").columns, "source_size", "target", (F.col("_whole") + F.col("_extra")).alias("copies"))
-
-
-def _settled(picked: DataFrame, size: str, order: list[str]) -> DataFrame:
-    """Level out what the last document of each source's sample took too much or too little.
-
-    A long document at the end of the sample can miss the target by half its length. Short
-    documents, each at most half of that gap, then change sides in the same order.
+    rows = saved(docs.drop(*RESULTS), "mix")
+    return with_copies(rows, copy_limits(rows, doc_id, source, size, weights, max_copies, seed), doc_id, source, size, seed)
+
+
+def _rank(seed: str, doc_id: Column, size: Column) -> Column:
+    """Random odds over inclusion odds, which are proportional to the document's size within its source."""
+    chance = draw(seed, doc_id, size)
+    return F.when(size > 0, chance / (1 - chance) / size)
+
+
+def _joined(rows: DataFrame, limits: DataFrame, source: str) -> DataFrame:
+    """Each row with the limits of its source; these are small, and Spark broadcasts them if their files are."""
+    limits = limits.withColumnRenamed("_source", "_of")
+    return rows.join(limits, F.col(source).eqNullSafe(F.col("_of"))).drop("_of")
+
+
+def _may_move(step: int, size: str, extra: Column) -> Column:
+    """Whether a document can fill the step's gap by joining or leaving the sample.
+
+    It may not be longer than the gap; in the last step it need only leave a smaller one.
     """
-    picked = saved(picked.drop("_before"), "mix-picked")
-    # One row per cell, so that joining it doesn't gather a large source's documents.
-    cells = picked.groupBy("_order", "_cell").agg(F.first("_wanted").alias("_wanted"), F.sum(F.col(size) * F.col("_extra")).alias("_sum"))
-    gap = F.col("_wanted") - F.sum("_sum").over(Window.partitionBy("_order"))
-    picked = picked.join(cells.select("_order", "_cell", gap.alias("_gap")), ["_order", "_cell"])
-    short = (F.col(size) > 0) & (F.col(size) * 2 <= F.abs("_gap")) & (F.col("_extra") == (F.col("_gap") < 0).cast("int"))
-    picked = picked.withColumn("_short", F.when(short & (F.col("_chance") > 0), F.col(size)).otherwise(F.lit(0)))
-    moved = running_totals(picked, ["_order"], ["_cell"], order, {"_before": "_short"})
-    swap = (F.col("_short") > 0) & (F.col("_before") + F.col("_short") / 2 <= F.abs("_gap"))
-    return moved.withColumn("_extra", F.when(swap, 1 - F.col("_extra")).otherwise(F.col("_extra")))
+    gap = F.col(f"_gap{step}")
+    fits = F.col(size) < 2 * F.abs(gap) if step == STEPS - 1 else F.col(size) <= F.abs(gap)
+    return (F.col(size) > 0) & fits & (extra == (gap < 0).cast("int"))
+
+
+def _extra(steps: int, size: str, rank: str) -> Column:
+    """1 for documents that are in the sample after some steps, else 0."""
+    extra = F.lit(0)
+    for step in range(steps):
+        moves = _may_move(step, size, extra) & (F.col(rank) <= F.col(f"_last{step}"))
+        extra = F.when(moves, 1 - extra).otherwise(extra)
+    return extra

@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.common import saved
+from starloom.llm.common import saved, with_group_minimum
 from starloom.operators.graph import connected_components
 
 BITS = 64
@@ -165,10 +165,11 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     linked like any others. Repeated rows give repeated results; an empty table gives none.
     """
     prints = saved(with_fingerprints(docs, doc_id, text, shingle, seed), "fingerprints")
-    smallest = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_first"))
-    links = fingerprint_links(prints, radius)
+    links = saved(fingerprint_links(prints, radius), "fingerprint-links")
     groups = connected_components(links.unionByName(links.select(F.col("root").alias("fingerprint"), "root")), "fingerprint", "root")
-    linked = smallest.join(groups, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
-    leaders = linked.groupBy("component").agg(F.min("_first").alias("component_id"))
-    members = linked.join(leaders, "component").select("fingerprint", "component_id")
+    # Null ids come last, so that a group's smallest member has its smallest id.
+    member = F.struct(F.col("_first").isNull().alias("unnamed"), F.col("_first").alias("id"), "fingerprint")
+    smallest = prints.groupBy("fingerprint").agg(F.min(doc_id).alias("_first")).join(groups, "fingerprint", "left")
+    smallest = saved(smallest.select(member.alias("member"), F.coalesce("component", "fingerprint").alias("component")), "fingerprint-groups")
+    members = with_group_minimum(smallest, "component", "member", "least").select("member.fingerprint", F.col("least.id").alias("component_id"))
     return prints.join(members, "fingerprint").select(doc_id, "fingerprint", "component_id")
