@@ -55,10 +55,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Repeat and leave out documents until every source has its share of words; equal rows are treated alike."""
     key = F.xxhash64("doc_id", "source", "text")
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"))
-    sizes = docs.select(key.alias("key"), "source", mixing.words("text").alias("size")).groupBy("key", "source").agg(F.sum("size").alias("size"))
-    copies = mixing.mix_sources(sizes, doc_id="key").filter("copies > 0").select("key", F.col("copies").cast("int").alias("copies"))
-    return rows.join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), "source", mixing.words("text").alias("size"))
+    mixed = mixing.with_copies(rows, mixing.copy_limits(rows, doc_id="key"), doc_id="key").filter("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
