@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.operators import audit, basket, feed, model, reports, scd
+from starloom.operators import audit, basket, customer_value, feed, model, reports, scd
 from starloom.operators.calendar import DEFAULT_END, DEFAULT_START
 from starloom.operators.topk import preview
 from starloom.sources.tables import RETAIL_TABLES, feed_bronze, read_table
@@ -167,6 +167,21 @@ def customer_order_summary(spark, folder):
     return audit.customer_order_summary(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"))
 
 
+def _customer_fact(spark, folder):
+    return model.fact_sales(_t(spark, folder, "order_headers"), _t(spark, folder, "order_lines"),
+                            ("order_id", "customer_id", "order_date"), ("line_total",))
+
+
+def customer_month_snapshot(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Every customer's orders and revenue at each month's end, months without orders included."""
+    return customer_value.customer_month_snapshot(_customer_fact(spark, folder), start, end)
+
+
+def customer_rfm_scores(spark, folder, start=DEFAULT_START, end=DEFAULT_END):
+    """Every buying customer scored from 1 to 5 on recency, frequency and revenue."""
+    return customer_value.customer_rfm_scores(_customer_fact(spark, folder), start, end)
+
+
 def monthly_cohort_retention(spark, folder):
     """Customers of each first-order-month cohort active in each later month."""
     return audit.monthly_cohort_retention(_t(spark, folder, "order_headers"))

@@ -52,6 +52,8 @@ JOBS = {
     "orphan_key_audit": retail.orphan_key_audit,
     "inactive_product_sales": retail.inactive_product_sales,
     "customer_order_summary": retail.customer_order_summary,
+    "customer_month_snapshot": retail.customer_month_snapshot,
+    "customer_rfm_scores": retail.customer_rfm_scores,
     "monthly_cohort_retention": retail.monthly_cohort_retention,
     "order_payment_mismatch": retail.order_payment_mismatch,
     "sales_by_registration_year": retail.sales_by_registration_year,
