@@ -120,7 +120,7 @@ def changed_rows(history: DataFrame, batch: DataFrame, keys=(KEY,), tracked=TRAC
 
 
 def scd2_merge(history: DataFrame, batch: DataFrame, at, keys=(KEY,), tracked=TRACKED_COLUMNS,
-               null_safe: bool = False) -> DataFrame:
+               null_safe: bool = False, complete: bool = False) -> DataFrame:
     """The history after applying one reduced batch at processing time ``at``.
 
     * key with no current version: the batch row opens a version from ``at``;
@@ -128,6 +128,9 @@ def scd2_merge(history: DataFrame, batch: DataFrame, at, keys=(KEY,), tracked=TR
       the batch row opens its successor from ``at`` (so intervals tile without gaps);
     * current version that does not differ, or key absent from the batch: untouched.
 
+    With ``complete`` the batch is a full export: a current version whose key it lacks is closed at ``at``
+    without a successor, and a key that comes back later opens a new version.
+
     Closed versions never take part in the join and pass through unchanged.
     """
     at_ts = F.lit(as_timestamp(at))
@@ -151,8 +154,10 @@ def scd2_merge(history: DataFrame, batch: DataFrame, at, keys=(KEY,), tracked=TR
     kept = version("h", F.col("h.effective_from"), F.col("h.effective_to"), F.col("h.is_current"))
     closing = version("h", F.col("h.effective_from"), at_ts, F.lit(False))
     opening = version("b", at_ts, F.lit(None), F.lit(True))
+    gone = has_cur & ~has_new & F.lit(complete)
     rows = (
         F.when(change, F.array(closing, opening))
+        .when(gone, F.array(closing))
         .when(has_cur, F.array(kept))
         .otherwise(F.array(opening))
     )

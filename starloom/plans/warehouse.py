@@ -99,20 +99,22 @@ def build_snowflake(spark: SparkSession, silver: str, gold: str, location: str,
     return _published(spark, gold, [(n, "table") for n in tables] + [(n, "view") for n in views])
 
 
-def build_star(spark: SparkSession, silver: str, gold: str, location: str,
-               start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
-    """Publish the star layer: fact, flattened customer and product dimensions, calendar, payment view."""
-    def t(name: str) -> DataFrame:
-        return spark.table(f"{silver}.{name}")
-
-    create_schema(spark, gold)
+def star_tables(spark: SparkSession, t, start=DEFAULT_START, end=DEFAULT_END) -> dict[str, DataFrame]:
+    """The four tables of the star layer by name; ``t`` returns a silver table for its name."""
     geography = dim_geography(t("cities"), t("states"), t("countries"))
-    tables = {
+    return {
         "fact_sales": fact_sales(t("order_headers"), t("order_lines")),
         "dim_customer": dim_customer_star(t("customers"), geography),
         "dim_product": dim_product_star(t("products"), t("brands"), t("subcategories"), t("categories")),
         "dim_date": dim_date(spark, start, end),
     }
+
+
+def build_star(spark: SparkSession, silver: str, gold: str, location: str,
+               start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Publish the star layer: fact, flattened customer and product dimensions, calendar, payment view."""
+    create_schema(spark, gold)
+    tables = star_tables(spark, lambda name: spark.table(f"{silver}.{name}"), start, end)
     for name, df in tables.items():
         publish_table(spark, df, gold, name, location)
     publish_view(spark, gold, "dim_payment", f"{silver}.payments")

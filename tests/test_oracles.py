@@ -7,7 +7,7 @@ import os
 import pytest
 
 from starloom.operators import scd
-from starloom.plans import customers, monthly_fact, retail, warehouse
+from starloom.plans import customers, monthly_fact, referential, retail, warehouse
 from tests.compare import SQL_DIR, assert_same_rows, oracle_rows, spark_rows
 
 
@@ -57,6 +57,7 @@ JOBS = {
     "monthly_cohort_retention": retail.monthly_cohort_retention,
     "order_payment_mismatch": retail.order_payment_mismatch,
     "sales_by_registration_year": retail.sales_by_registration_year,
+    "retail_referential_load": referential.load_retail,
     "star_build": warehouse.publish_star,
     "calendar_coverage": warehouse.star_calendar_coverage,
     "snowflake_build": warehouse.publish_snowflake,
