@@ -28,6 +28,8 @@ _BSD = ("Redistribution and use in source and binary forms, with or without modi
 _BSD_2 = (f"{_BSD}: Redistributions of source code must retain the above copyright notice, this list of conditions and the following "
           "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the "
           "following disclaimer in the documentation and/or other materials provided with the distribution.")
+_GNU = ("is free software: you can redistribute it and/or modify it under the terms of the GNU {} License as published by the Free "
+        "Software Foundation, either version {} of the License, or any later version.")
 _ISC = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
 
 # Notices that authors are asked to put in their files, or commonly do, by SPDX identifier.
@@ -40,8 +42,11 @@ NOTICES = [
             "documentation files, to deal in the Software without restriction"),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version."),
+    ("GPL-2.0", f"This program {_GNU.format('General Public', '2')}"),
+    ("GPL-3.0", f"This program {_GNU.format('General Public', '3')}"),
+    ("LGPL-2.1", f"This library {_GNU.format('Lesser General Public', '2.1')}"),
+    ("LGPL-3.0", f"This library {_GNU.format('Lesser General Public', '3')}"),
+    ("AGPL-3.0", f"This program {_GNU.format('Affero General Public', '3')}"),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
@@ -55,6 +60,21 @@ NOTICES = [
     ("ISC", f"{_ISC}, provided that the above copyright notice and this permission notice appear in all copies."),
     ("ISC", "Released under the ISC License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0."),
+    ("EPL-2.0", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+                "which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0."),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and "
+                "accompanying documentation covered by this license"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held liable "
+             "for any damages arising from the use of this software."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("CC-BY-4.0", "Licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-4.0", "Licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "Licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "Licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "Licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
@@ -67,11 +87,11 @@ NOTICES = [
 ]
 
 # Words that tell licenses apart, besides version numbers.
-TELLING = frozenset("apache mit isc bsd gnu lesser affero mozilla cc cc0 nc nd sa".split())
+TELLING = frozenset("apache mit isc bsd gnu lesser affero mozilla eclipse boost cc cc0 nc nd sa noncommercial noderivatives sharealike".split())
 
 # A line that names its license or an expression of several, as in "MIT OR Apache-2.0".
 _NAMED = r"\(*[\w.:-]*\w\+?\)*"
-_SPDX = re.compile(rf"SPDX-License-Identifier:[ \t]*({_NAMED}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAMED})*)", re.IGNORECASE)
+_SPDX = re.compile(rf"(?<!\w)SPDX-License-Identifier:[ \t]*({_NAMED}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_NAMED})*)", re.IGNORECASE)
 
 _WORD = re.compile(r"\w+")
 Pair = tuple[int, int]
@@ -143,12 +163,21 @@ class Scanner:
         return (versions | TELLING & set(notice)) <= {notice[y] for _, y in pairs} and not others & TELLING and not (
             versions and any(w.isdigit() and w != "0" for w in others))
 
+    @staticmethod
+    def _named(text: str) -> list[tuple[str, int, int]]:
+        """License, first word and number of words of each line that names its license."""
+        named, before, counted = [], 0, 0
+        for m in _SPDX.finditer(text):
+            before += len(_WORD.findall(text[counted:m.start()].lower()))
+            counted = m.start()
+            named.append((m[1], before, len(_WORD.findall(m[0].lower()))))
+        return named
+
     def __call__(self, text: str) -> list[tuple[str, float, int, int]]:
         """License, coverage, first word and number of words of each notice, in order of the text."""
         lower = text.lower()
         present = {w for w in self.all_signs if w in lower}
-        named = [(m[1], len(_WORD.findall(text[:m.start()].lower())), len(_WORD.findall(m[0].lower())))
-                 for m in _SPDX.finditer(text)] if "spdx-license-identifier" in lower else []
+        named = self._named(text) if "spdx-license-identifier" in lower else []
         if not present and not named:
             return []
         words = _WORD.findall(lower)
@@ -163,17 +192,20 @@ class Scanner:
             for start in sorted({i - notice.index(w) for w in signs for i in places.get(w, ())}):
                 if tried >= 0 and start <= tried:
                     continue
-                first = max(0, start - slack)
                 tried = start + slack // 2
-                stretch = words[first:start + len(notice) + 2 * slack]
+                # A whole copy is taken as it lies; words around it, such as a second copy, could draw the alignment away.
+                whole = start >= 0 and words[start:start + len(notice)] == notice
+                first = start if whole else max(0, start - slack)
+                stretch = notice if whole else words[first:start + len(notice) + 2 * slack]
                 pairs = patience(stretch, notice)
                 if len(pairs) >= self.coverage * len(notice) and self._same_license(stretch, notice, pairs):
                     found.append((len(pairs), len(pairs) / len(notice), first + pairs[0][0], first + pairs[-1][0] + 1, name))
-        chosen: list[tuple[str, float, int, int]] = []
+        chosen: list[tuple[int, int, str, float]] = []  # in order of the text, so only neighbours can overlap
         for _, share, first, end, name in sorted(found, key=lambda f: (-f[0], -f[1], f[2], f[4])):
-            if all(end <= a or first >= a + n for _, _, a, n in chosen):
-                chosen.append((name, share, first, end - first))
-        return sorted(chosen, key=lambda c: c[2])
+            i = bisect_left(chosen, (first,))
+            if (i == 0 or chosen[i - 1][1] <= first) and (i == len(chosen) or end <= chosen[i][0]):
+                chosen.insert(i, (first, end, name, share))
+        return [(name, share, first, end - first) for first, end, name, share in chosen]
 
 
 def license_notices(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
