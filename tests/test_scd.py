@@ -8,10 +8,11 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starloom.operators import scd
-from starloom.operators.feed import CLEANED_COLUMNS, TRACKED_COLUMNS
+from starloom.operators.feed import CLEANED_COLUMNS, TRACKED_COLUMNS, quality_gate, standardize
 from starloom.plans import scd as runs
 from starloom.session import scratch_dir
-from starloom.sources.versioned import VersionedTable
+from starloom.sources import versioned
+from starloom.sources.versioned import UpsertTable, VersionedTable
 from tests.compare import assert_same_rows
 
 BRONZE = "customer_id string, first_name string, email string, city string, registration_date string, " \
@@ -46,8 +47,6 @@ def test_type1_runs_equal_replay(spark):
     bronze = _bronze(spark)
     table = VersionedTable(spark, scratch_dir(spark, "t-scd1"))
     reports = runs.apply_batches(bronze, table, "scd1", with_stats=True)
-    from starloom.operators.feed import quality_gate, standardize
-
     gated = quality_gate(standardize(bronze))
     assert_same_rows(table.read().collect(), scd.replay_scd1(gated).collect(), "scd1")
     dim = {r.customer_id: r for r in table.read().collect()}
@@ -63,8 +62,6 @@ def test_type1_runs_equal_replay(spark):
 
 
 def test_type2_runs_equal_replay_both_rules(spark):
-    from starloom.operators.feed import quality_gate, standardize
-
     bronze = _bronze(spark)
     gated = quality_gate(standardize(bronze))
     for null_safe in (False, True):
@@ -85,9 +82,20 @@ def test_type2_runs_equal_replay_both_rules(spark):
         assert_same_rows(table.read().collect(), before, "scd2 rerun")
 
 
-def test_timed_merge_equals_merge_when_prompt(spark):
-    from starloom.operators.feed import quality_gate, standardize
+def test_type1_run_writes_only_its_batch(spark, monkeypatch):
+    monkeypatch.setattr(versioned, "RUNS_BETWEEN_STATES", 2)
+    bronze = _bronze(spark)
+    table = UpsertTable(spark, scratch_dir(spark, "t-upserts"), keep=1)
+    reports = runs.apply_batches(bronze, table, "scd1")
+    gated = quality_gate(standardize(bronze))
+    assert_same_rows(table.read().collect(), scd.replay_scd1(gated).collect(), "scd1")
+    assert table.latest() == len(reports) - 1
+    for number, (arrival, report) in enumerate(reports):
+        written = spark.read.parquet(table.path(number)).count()
+        assert written == scd.latest_per_key(gated.filter(gated.insert_timestamp == arrival)).count() <= report.quality["rows_kept"]
 
+
+def test_timed_merge_equals_merge_when_prompt(spark):
     gated = quality_gate(standardize(_bronze(spark)))
     history = scd.replay_scd2(gated.filter(gated.insert_timestamp < W[3]))
     batch = scd.latest_per_key(gated.filter(gated.insert_timestamp == W[3]))
