@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -12,7 +13,7 @@ from starloom.operators.feed import CLEANED_COLUMNS, TRACKED_COLUMNS, quality_ga
 from starloom.plans import scd as runs
 from starloom.session import scratch_dir
 from starloom.sources import versioned
-from starloom.sources.versioned import UpsertTable, VersionedTable
+from starloom.sources.versioned import MergedHistory, UpsertTable, VersionedTable
 from tests.compare import assert_same_rows
 
 BRONZE = "customer_id string, first_name string, email string, city string, registration_date string, " \
@@ -95,6 +96,19 @@ def test_type1_run_writes_only_its_batch(spark, monkeypatch):
         assert written == scd.latest_per_key(gated.filter(gated.insert_timestamp == arrival)).count() <= report.quality["rows_kept"]
 
 
+@pytest.mark.parametrize("null_safe", [False])
+def test_type2_run_writes_only_its_customers(spark, monkeypatch, null_safe):
+    monkeypatch.setattr(versioned, "RUNS_BETWEEN_STATES", 2)
+    bronze = _bronze(spark)
+    table = MergedHistory(spark, scratch_dir(spark, "t-merged"), keep=1)
+    reports = runs.apply_batches(bronze, table, "scd2", null_safe=null_safe)
+    gated = quality_gate(standardize(bronze))
+    assert_same_rows(table.read().select(*scd.HISTORY_COLUMNS).collect(), scd.replay_scd2(gated, null_safe=null_safe).collect(), "scd2")
+    for number, (arrival, _) in enumerate(reports):
+        keys = {r.customer_id for r in gated.filter(gated.insert_timestamp == arrival).collect()}
+        assert {r.customer_id for r in spark.read.parquet(table.path(number)).collect()} <= keys
+
+
 def test_timed_merge_equals_merge_when_prompt(spark):
     gated = quality_gate(standardize(_bronze(spark)))
     history = scd.replay_scd2(gated.filter(gated.insert_timestamp < W[3]))
