@@ -96,7 +96,7 @@ def test_type1_run_writes_only_its_batch(spark, monkeypatch):
         assert written == scd.latest_per_key(gated.filter(gated.insert_timestamp == arrival)).count() <= report.quality["rows_kept"]
 
 
-@pytest.mark.parametrize("null_safe", [False])
+@pytest.mark.parametrize("null_safe", [False, True])
 def test_type2_run_writes_only_its_customers(spark, monkeypatch, null_safe):
     monkeypatch.setattr(versioned, "RUNS_BETWEEN_STATES", 2)
     bronze = _bronze(spark)
