@@ -51,6 +51,14 @@ def test_named_dimensions_follow_bronze_batch_by_batch(spark):
     assert (overview["C1"].versions, overview["C1"].history_city, overview["C2"].city) == (3, "kyiv", "bern")
 
 
+def test_named_dimension_runs_write_only_their_batch(spark):
+    root = scratch_dir(spark, "t-small-runs")
+    dimensions.update_dimensions(spark.createDataFrame(ROWS, BRONZE), root, "t_small_runs")
+    for kind in ("type1", "type2"):
+        written = spark.read.parquet(f"{root}/{kind}/v={3:012d}")
+        assert {r.customer_id for r in written.collect()} == {"C2"}
+
+
 def test_late_batches_keep_intervals_in_order(spark):
     root, base = scratch_dir(spark, "t-late"), spark.createDataFrame(ROWS, BRONZE)
     late = F.col("insert_timestamp") == F.lit(_day(8))
