@@ -46,11 +46,23 @@ def load_month(order_headers: DataFrame, order_lines: DataFrame, table: str, loc
     spark.catalog.recoverPartitions(table)
 
 
+def sorted_by_month(rows: DataFrame, months: DataFrame) -> DataFrame:
+    """``rows`` of orders laid down in one folder per ``load_month`` of their order, so that a run reads its month only.
+
+    ``months`` has the pairs of ``order_id`` and ``load_month``; rows of other orders are left out.
+    """
+    spark, folder = rows.sparkSession, scratch_dir(rows.sparkSession, "by-month")
+    dated = rows.join(months, "order_id").select(*rows.columns, "load_month")
+    dated.hint("rebalance", "load_month").write.partitionBy("load_month").parquet(folder)
+    return spark.read.schema(dated.schema).parquet(folder)
+
+
 def fact_by_months(spark: SparkSession, folder: str, table: str = "gold_monthly.fact_sales") -> DataFrame:
     """Load every month's orders into a new published fact, repeat every run once, and read the fact back."""
     headers, lines = read_table(spark, folder, "order_headers"), read_table(spark, folder, "order_lines")
     spark.sql(f"DROP TABLE IF EXISTS {table}")  # the name only: the data of an external table stays
     location, months = scratch_dir(spark, "fact-by-months"), load_months(headers)
+    lines = sorted_by_month(lines, headers.select("order_id", _month()).distinct())
     for month in months + months:
-        load_month(headers, lines, table, location, month)
+        load_month(headers, lines.filter(F.col("load_month").eqNullSafe(F.lit(month))), table, location, month)
     return spark.table(table).select(*FACT_COLUMNS, "load_month")

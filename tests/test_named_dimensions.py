@@ -98,6 +98,16 @@ def test_repeated_months_replace_only_their_partition(spark):
     assert all(after[f] == t for f, t in before.items() if "2024-02" not in f)
 
 
+def test_month_run_reads_only_its_lines(spark):
+    lines = spark.createDataFrame([(1, 10), (2, 20), (2, 21), (3, 30), (4, 40)], "order_id long, order_item_id long")
+    months = spark.createDataFrame([(1, "2024-01"), (2, "2024-02"), (3, None)], "order_id long, load_month string")
+    laid = monthly_fact.sorted_by_month(lines, months)
+    for month, items in (("2024-01", [10]), ("2024-02", [20, 21]), (None, [30])):
+        rows = laid.filter(F.col("load_month").eqNullSafe(F.lit(month)))
+        assert sorted(r.order_item_id for r in rows.collect()) == items
+    assert "PartitionFilters: [isnotnull(load_month" in laid.filter("load_month = '2024-02'")._jdf.queryExecution().toString()
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_versioned_star_loses_no_sale(spark, data_dir, scale):
     folder = os.path.join(data_dir, scale)
