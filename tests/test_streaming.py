@@ -10,7 +10,7 @@ import pytest
 from starloom.operators import scd
 from starloom.operators.feed import quality_gate, standardize
 from starloom.streaming.ingest import MALFORMED, checkpoint_for, ingest_bronze, read_bronze, rejects_for
-from starloom.streaming.loads import stream_quality, stream_scd2
+from starloom.streaming.loads import stream_quality, stream_scd1, stream_scd2
 from tests.compare import assert_same_rows
 
 HEADER = "customer_id,first_name,email,city,registration_date,last_updated_ts\n"
@@ -73,6 +73,14 @@ def test_continuous_type2_equals_replay_and_survives_restart(spark, tmp_path):
     assert scd.interval_audit(history).count() == 0
 
 
+def test_continuous_type1_writes_only_the_customers_of_a_drop(spark, tmp_path):
+    _land(str(tmp_path / "landing"), FILES)
+    dimension = stream_scd1(spark, str(tmp_path / "landing"), str(tmp_path / "dimension"), str(tmp_path / "bronze"),
+                            str(tmp_path / "checkpoint"), arrival="file")
+    assert [r.customer_id for r in spark.read.parquet(dimension.path(2)).collect()] == ["C2"]
+    assert {r.customer_id: r.city for r in dimension.read().collect()} == {"C1": "lyon", "C2": "rome"}
+
+
 def test_stream_quality_per_drop(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, FILES)
