@@ -81,6 +81,13 @@ def test_continuous_type1_writes_only_the_customers_of_a_drop(spark, tmp_path):
     assert {r.customer_id: r.city for r in dimension.read().collect()} == {"C1": "lyon", "C2": "rome"}
 
 
+def test_continuous_type2_writes_only_the_customers_of_a_drop(spark, tmp_path):
+    _land(str(tmp_path / "landing"), FILES)
+    history = stream_scd2(spark, str(tmp_path / "landing"), str(tmp_path / "history"), str(tmp_path / "bronze"),
+                          str(tmp_path / "checkpoint"), arrival="file")
+    assert {r.customer_id for r in spark.read.parquet(history.path(2)).collect()} == {"C2"}
+
+
 def test_stream_quality_per_drop(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, FILES)
