@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import threading
 import time
 
 import pytest
 
 from starloom.operators import scd
 from starloom.operators.feed import quality_gate, standardize
+from starloom.session import at_once
 from starloom.streaming.ingest import MALFORMED, checkpoint_for, ingest_bronze, read_bronze, rejects_for
 from starloom.streaming.loads import stream_quality, stream_scd1, stream_scd2
 from tests.compare import assert_same_rows
@@ -88,6 +90,11 @@ def test_continuous_type2_writes_only_the_customers_of_a_drop(spark, tmp_path):
     assert {r.customer_id for r in spark.read.parquet(history.path(2)).collect()} == {"C2"}
 
 
+def test_independent_jobs_run_side_by_side(spark):
+    meeting = threading.Barrier(2, timeout=60)  # opens only if both jobs wait for it at the same time
+    assert sorted(at_once(meeting.wait, meeting.wait)) == [0, 1]
+
+
 def test_stream_quality_per_drop(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, FILES)
