@@ -11,7 +11,7 @@ import pytest
 from starloom.operators import scd
 from starloom.operators.feed import quality_gate, standardize
 from starloom.session import at_once
-from starloom.streaming.ingest import MALFORMED, checkpoint_for, ingest_bronze, read_bronze, rejects_for
+from starloom.streaming.ingest import MALFORMED, batches_run, checkpoint_for, ingest_bronze, read_bronze, rejects_for
 from starloom.streaming.loads import stream_quality, stream_scd1, stream_scd2
 from tests.compare import assert_same_rows
 
@@ -129,6 +129,13 @@ def test_malformed_record_is_set_aside_and_blocks_nothing(spark, tmp_path):
     assert [(r[MALFORMED], r.file_name) for r in rejected] == [("C8,el,el@x.io", "broken.csv")]
 
 
+def test_malformed_records_of_all_drops_are_taken_together(spark, tmp_path):
+    landing, table = str(tmp_path / "landing"), str(tmp_path / "bronze")
+    _land(landing, FILES)
+    assert ingest_bronze(spark, landing, table, arrival="file") == 3
+    assert batches_run(spark, f"{checkpoint_for(table)}_rejects") == 1
+
+
 def test_wrong_header_stops_ingestion(spark, tmp_path):
     landing = str(tmp_path / "landing")
     _land(landing, [("swapped.csv", FILES[0][1], FILES[0][2].replace("customer_id,first_name", "first_name,customer_id"))])
