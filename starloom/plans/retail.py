@@ -14,6 +14,10 @@ from starloom.operators.topk import preview
 from starloom.sources.tables import RETAIL_TABLES, feed_bronze, read_table
 
 
+# A task that groups or sorts order lines gets about so many at most, however many there are.
+LINES_PER_TASK = 1_000_000
+
+
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
@@ -44,10 +48,15 @@ def fact_with_products(spark: SparkSession, folder: str) -> DataFrame:
     """The sales fact with the category and brand of each line's product.
 
     Products join the lines before the headers do. The fact is then partitioned by order, so
-    counting distinct orders needs no further shuffle of lines.
+    counting distinct orders needs no further shuffle of lines. A task's memory stays bounded as lines grow in number: products
+    are what a task looks up, so lines need no sorting by product, and large tables are dealt over more tasks.
     """
     names = ("category_name", "brand_name")
-    lines = _t(spark, folder, "order_lines").join(product_star(spark, folder).select("product_id", *names), "product_id")
+    lines = _t(spark, folder, "order_lines")
+    tasks = lines.count() // LINES_PER_TASK
+    lines = lines.join(product_star(spark, folder).select("product_id", *names).hint("shuffle_hash"), "product_id")
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        lines = lines.repartition(tasks, "order_id")
     return model.fact_sales(_t(spark, folder, "order_headers"), lines, line_columns=(*model.FACT_LINE_COLUMNS, *names))
 
 
