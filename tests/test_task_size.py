@@ -32,3 +32,10 @@ def test_no_task_gets_many_more_lines_than_its_share(spark, folder, monkeypatch)
     assert fact.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
     report = retail.sales_by_year_category(spark, folder).collect()
     assert [(r.total_orders, r.total_items_sold, r.total_sales) for r in report] == [(3000, 6000, 6000.0)]
+
+
+def test_brand_report_over_many_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(retail, "LINES_PER_TASK", 200)
+    report = retail.sales_by_brand_year(spark, folder)
+    assert [(r.brand_name, r.year, r.units, r.orders, r.revenue) for r in report.collect()] == [("b", 2024, 6000, 3000, 6000.0)]
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().toString()
