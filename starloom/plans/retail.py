@@ -55,8 +55,9 @@ def fact_with_products(spark: SparkSession, folder: str) -> DataFrame:
     lines = _t(spark, folder, "order_lines")
     tasks = lines.count() // LINES_PER_TASK
     lines = lines.join(product_star(spark, folder).select("product_id", *names).hint("shuffle_hash"), "product_id")
-    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        lines = lines.repartition(tasks, "order_id")
+    if tasks > spark.sparkContext.defaultParallelism:
+        # A number that is asked for stays: adaptive execution would join small partitions into large ones, about one per core.
+        lines = lines.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "order_id")
     return model.fact_sales(_t(spark, folder, "order_headers"), lines, line_columns=(*model.FACT_LINE_COLUMNS, *names))
 
 

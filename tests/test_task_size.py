@@ -34,6 +34,17 @@ def test_no_task_gets_many_more_lines_than_its_share(spark, folder, monkeypatch)
     assert [(r.total_orders, r.total_items_sold, r.total_sales) for r in report] == [(3000, 6000, 6000.0)]
 
 
+def test_many_shuffle_partitions_are_not_joined_into_large_ones(spark, folder, monkeypatch):
+    monkeypatch.setattr(retail, "LINES_PER_TASK", 200)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        fact = retail.fact_with_products(spark, folder)
+        assert fact.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 400
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_brand_report_over_many_tasks(spark, folder, monkeypatch):
     monkeypatch.setattr(retail, "LINES_PER_TASK", 200)
     report = retail.sales_by_brand_year(spark, folder)
