@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from starloom.operators import scd
-from starloom.operators.feed import CLEANED_COLUMNS, TRACKED_COLUMNS, quality_gate, standardize
+from starloom.operators.feed import CLEANED_COLUMNS, TRACKED_COLUMNS, quality_gate, quality_metrics, standardize
 from starloom.plans import scd as runs
 from starloom.session import scratch_dir
 from starloom.sources import versioned
@@ -83,6 +83,23 @@ def test_type2_runs_equal_replay_both_rules(spark):
         assert_same_rows(table.read().collect(), before, "scd2 rerun")
 
 
+def test_all_batches_are_prepared_in_one_pass(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    bronze = _bronze(spark)
+    prepared = list(runs.prepared_batches(bronze.mapInArrow(counted, bronze.schema)))
+    assert read.value == bronze.count()
+    for arrival, quality, batch in prepared:
+        cleaned = standardize(bronze.filter(bronze.insert_timestamp == arrival))
+        assert quality == quality_metrics(cleaned, arrival).first().asDict()
+        assert_same_rows(batch.collect(), scd.latest_per_key(quality_gate(cleaned)).collect(), str(arrival))
+
+
 def test_type1_run_writes_only_its_batch(spark, monkeypatch):
     monkeypatch.setattr(versioned, "RUNS_BETWEEN_STATES", 2)
     bronze = _bronze(spark)
