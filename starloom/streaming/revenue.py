@@ -1,11 +1,11 @@
 """Daily revenue maintained over a stream of order lines.
 
-``stream_daily_revenue`` keeps exact results: each micro-batch of lines is joined to
-the order headers (a stream-static join) and folded into a per-day result table.
-Distinct orders stay exact across micro-batches through a table of the (day, order)
-pairs already counted, written in order of days: a micro-batch lists the days it touches
-(a set bounded by the calendar, not by the data) and its anti-join skips the others. Result versions are committed under the micro-batch id, which makes
-replays idempotent.
+``stream_daily_revenue`` keeps exact results: each micro-batch of lines is summed per order, joined to the
+order headers (a stream-static join) and written down once, one row per order and day. What the batch adds to
+the per-day result is counted from these rows. Distinct orders stay exact across micro-batches through the rows
+of earlier ones. All are stored in order of days: a micro-batch lists the days it touches (a set bounded by the
+calendar, not by the data) and skips the others. Result versions are committed under the micro-batch id, which
+makes replays idempotent.
 
 ``stream_daily_revenue_watermarked`` is the event-time variant: an aggregation into
 one-day windows with a watermark, whose changed days replace the stored ones in every
@@ -37,35 +37,33 @@ def _with_dates(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return lines.select("order_id", "order_item_id", "line_total").join(h, "order_id")
 
 
-def fold_daily_revenue(result: DataFrame | None, seen: DataFrame | None, batch: DataFrame):
-    """Fold one micro-batch of dated lines into the per-day result.
+def orders_by_day(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Revenue and number of lines of each order on each of its days; every matching header row counts.
 
-    Returns the new result and the (day, order) pairs counted for the first time.
+    Lines are summed before the join, so that it moves orders instead of lines.
+    """
+    per_order = lines.groupBy("order_id").agg(F.sum("line_total").alias("revenue"), F.count("order_item_id").alias("lines"))
+    h = headers.select("order_id", "order_date").filter(F.col("order_date").isNotNull())
+    return per_order.join(h, "order_id").groupBy("order_date", "order_id").agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
+
+
+def fold_daily_revenue(result: DataFrame | None, seen: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Fold the orders of one micro-batch, as ``orders_by_day`` gives them, into the per-day result.
+
+    ``seen`` has the (day, order) pairs of earlier micro-batches, which don't count as orders again.
     Revenue keeps SQL semantics: NULL until a day has a non-NULL line total.
     """
-    per_day = batch.groupBy("order_date").agg(
-        F.sum("line_total").alias("revenue"),
-        F.count("order_item_id").alias("lines"),
-    )
-    pairs = batch.select("order_date", "order_id").distinct()
-    fresh = pairs if seen is None else pairs.join(seen, ["order_date", "order_id"], "left_anti")
-    new_orders = fresh.groupBy("order_date").agg(F.count(F.lit(1)).alias("orders"))
-    delta = per_day.join(new_orders, "order_date", "left").select(
-        "order_date", "revenue", "lines", F.coalesce(F.col("orders"), F.lit(0)).alias("orders")
-    )
+    orders = batch.withColumn("known", F.lit(False))
+    if seen is not None:
+        earlier = seen.select("order_date", "order_id", F.lit(True).alias("known"))
+        orders = orders.unionByName(earlier, allowMissingColumns=True).groupBy("order_date", "order_id").agg(
+            F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"), F.max("known").alias("known"))
+    days = orders.groupBy("order_date").agg(
+        F.sum("revenue").alias("revenue"), F.coalesce(F.sum("lines"), F.lit(0)).alias("lines"), F.count_if(~F.col("known")).alias("orders"))
     if result is None:
-        return delta.select(*RESULT_COLUMNS), fresh
-    o, d = result.alias("o"), delta.alias("d")
-    revenue = F.when(F.col("o.revenue").isNull(), F.col("d.revenue")).when(
-        F.col("d.revenue").isNull(), F.col("o.revenue")
-    ).otherwise(F.col("o.revenue") + F.col("d.revenue"))
-    merged = o.join(d, F.col("o.order_date") == F.col("d.order_date"), "full_outer").select(
-        F.coalesce(F.col("o.order_date"), F.col("d.order_date")).alias("order_date"),
-        revenue.alias("revenue"),
-        (F.coalesce(F.col("o.lines"), F.lit(0)) + F.coalesce(F.col("d.lines"), F.lit(0))).alias("lines"),
-        (F.coalesce(F.col("o.orders"), F.lit(0)) + F.coalesce(F.col("d.orders"), F.lit(0))).alias("orders"),
-    )
-    return merged, fresh
+        return days
+    return result.unionByName(days).groupBy("order_date").agg(*(F.sum(c).alias(c) for c in RESULT_COLUMNS[1:]))
 
 
 def stream_daily_revenue(spark: SparkSession, lines_landing: str, lines_schema: StructType, headers: DataFrame,
@@ -76,22 +74,19 @@ def stream_daily_revenue(spark: SparkSession, lines_landing: str, lines_schema:
     check_sink(spark, result.root, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        dated = _with_dates(batch, headers).persist()
+        orders, path = orders_by_day(batch, headers), f"{seen_root}/batch={batch_id}"
+        # In order of days, so that later batches skip the pages of days they don't touch.
+        orders.sortWithinPartitions("order_date").write.mode("overwrite").parquet(path)
+        orders = spark.read.schema(orders.schema).parquet(path)
         previous = result.latest(before=batch_id)
-        old = None if previous is None else result.read(previous)
-        seen = None
-        if previous is not None:
-            days = [r[0] for r in dated.select("order_date").distinct().collect()]
-            kind = headers.schema["order_id"].dataType.simpleString()
-            seen = spark.read.schema(f"order_date date, order_id {kind}, batch bigint").parquet(seen_root).filter(
-                (F.col("batch") <= F.lit(previous)) & F.col("order_date").isin(days)
-            ).select("order_date", "order_id")
-        new_result, fresh = fold_daily_revenue(old, seen, dated)
-        # In order of days, so that later batches skip the row groups of days they don't touch.
-        ordered = fresh.select("order_date", "order_id").repartitionByRange("order_date").sortWithinPartitions("order_date")
-        ordered.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id}")
-        result.write(new_result, batch_id)
-        dated.unpersist()
+        if previous is None:
+            result.write(fold_daily_revenue(None, None, orders), batch_id)
+            return
+        days = [r[0] for r in orders.select("order_date").distinct().collect()]
+        kind = headers.schema["order_id"].dataType.simpleString()
+        seen = spark.read.schema(f"order_date date, order_id {kind}, batch bigint").parquet(seen_root).filter(
+            (F.col("batch") <= F.lit(previous)) & F.col("order_date").isin(days))
+        result.write(fold_daily_revenue(result.read(previous), seen, orders), batch_id)
 
     stream = read_parquet_stream(spark, lines_landing, lines_schema, files_per_trigger)
     query = (
